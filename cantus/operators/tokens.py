@@ -69,11 +69,20 @@ def count_terms(tokens: DataFrame, keys: Sequence[str], vocabulary: DataFrame) -
     """(``*keys``, term_id, term, tf) from token occurrences (``*keys``, token).
 
     Tokens are first counted per group (partial aggregation shrinks them before
-    any shuffle), then mapped to terms through the dictionary and summed again,
-    as several tokens can share a stem. The token counts and the dictionary
-    are stored once, so the messages are decoded and the tokens stemmed once.
+    any shuffle), then mapped to terms (:func:`terms_from_token_counts`).
     """
-    token_counts = materialize(tokens.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("n")))
+    token_counts = tokens.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("n"))
+    return terms_from_token_counts(token_counts, keys, vocabulary)
+
+
+def terms_from_token_counts(token_counts: DataFrame, keys: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+    """(``*keys``, term_id, term, tf) from token counts (``*keys``, token, n).
+
+    Tokens are mapped to terms through the stemmed dictionary and summed again,
+    as several tokens can share a stem. The token counts and the dictionary are
+    stored once, so the messages are decoded and the tokens stemmed once.
+    """
+    token_counts = materialize(token_counts.select(*keys, "token", "n"))
     dictionary = bounded_broadcast(materialize(term_dictionary(token_counts, vocabulary)))
     return (
         token_counts.join(dictionary, "token")
