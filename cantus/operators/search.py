@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cantus.operators.common import BROADCAST_ROWS, bounded_broadcast
+from cantus.operators.common import BROADCAST_ROWS, bounded_broadcast, materialize
 from cantus.operators.weights import QUERY_KEYS
 
 # Digits kept when comparing scores for ranking, so summation order never splits a tie.
@@ -37,22 +37,56 @@ RANK_DIGITS = 6
 TOP_K = 10
 
 
-def _query_side(query: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return query.filter(F.col("norm") > 0).select(
-        *keys, "term_id", F.col("weight").alias("qw"), F.col("norm").alias("qn")
-    )
-
+# Most (query, item) sums held by one aggregation task; sets the item partition count.
+GROUPS_PER_TASK = 2_000_000
+# Items are sampled 1 in this many to bound each query's k-th best score.
+SAMPLE_BUCKETS = 16
 
-def _item_side(postings: DataFrame) -> DataFrame:
-    return postings.filter(F.col("norm") > 0).select(
-        "item_id", "term_id", F.col("weight").alias("dw"), F.col("norm").alias("dn")
-    )
 
+def _scoring_inputs(query: DataFrame, postings: DataFrame, keys: Sequence[str]):
+    """Unit-length query and item weights keyed by a numeric query id.
 
-def _sum_scores(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
-    dot = F.sum(F.col("qw") * F.col("dw"))
-    score = F.least(dot / (F.max("qn") * F.max("dn")), F.lit(1.0))
-    return pairs.groupBy(*group).agg(score.alias("score"))
+    Returns (groups, q, p): ``groups`` maps each query (``*keys``) to ``_qid``
+    (small, stored once); ``q`` is (_qid, term_id, qw) and ``p`` is (item_id,
+    term_id, dw), both divided by their norms so a dot product is the cosine.
+    Zero-norm vectors are skipped.
+    """
+    live = query.filter(F.col("norm") > 0)
+    groups = materialize(live.select(*keys).distinct().withColumn("_qid", F.monotonically_increasing_id()))
+    q = live.join(bounded_broadcast(groups), list(keys)).select(
+        "_qid", "term_id", (F.col("weight") / F.col("norm")).alias("qw")
+    )
+    p = postings.filter(F.col("norm") > 0).select(
+        "item_id", "term_id", (F.col("weight") / F.col("norm")).alias("dw")
+    )
+    return groups, q, p
+
+
+def _dot(q: DataFrame, p: DataFrame, n_queries: int, n_items: int, broadcast_rows: int,
+         item_blocks: int | None) -> DataFrame:
+    """(_qid, item_id, score): the sparse product of unit query and item vectors."""
+    spark = q.sparkSession
+    floor_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_q_rows = q.limit(broadcast_rows + 1).count()
+    if n_q_rows <= broadcast_rows:
+        parts = item_blocks or min(4096, max(floor_parts, math.ceil(n_items * n_queries / GROUPS_PER_TASK)))
+        pairs = p.repartition(parts, "item_id").join(F.broadcast(q), "term_id")
+        return pairs.groupBy("_qid", "item_id").agg(
+            F.least(F.sum(F.col("qw") * F.col("dw")), F.lit(1.0)).alias("score")
+        )
+    blocks = item_blocks or floor_parts
+    chunks = math.ceil(q.count() / broadcast_rows)
+    qx = q.withColumn("_c", F.pmod(F.col("_qid"), F.lit(chunks))).withColumn(
+        "_b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    )
+    px = p.withColumn("_b", F.pmod(F.hash("item_id"), F.lit(blocks))).withColumn(
+        "_c", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))
+    )
+    cells = blocks * chunks
+    pairs = px.repartition(cells, "_b", "_c").join(qx.repartition(cells, "_b", "_c"), ["_b", "_c", "term_id"])
+    return pairs.groupBy("_b", "_c", "_qid", "item_id").agg(
+        F.least(F.sum(F.col("qw") * F.col("dw")), F.lit(1.0)).alias("score")
+    ).drop("_b", "_c")
 
 
 def cosine_scores(query: DataFrame, postings: DataFrame, keys: Sequence[str] = QUERY_KEYS,
@@ -64,34 +98,54 @@ def cosine_scores(query: DataFrame, postings: DataFrame, keys: Sequence[str] = Q
     (item_id, term_id, weight, norm). Zero-norm vectors are skipped. With
     ``include_zero`` every item also gets a zero row for each query.
     """
-    q = _query_side(query, keys)
-    p = _item_side(postings)
-    n_q = q.limit(broadcast_rows + 1).count()
-    if n_q <= broadcast_rows:
-        scores = _sum_scores(p.join(F.broadcast(q), "term_id"), [*keys, "item_id"])
-    else:
-        spark = query.sparkSession
-        blocks = item_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        chunks = math.ceil(q.count() / broadcast_rows)
-        qx = q.withColumn("_c", F.pmod(F.hash(*keys), F.lit(chunks))).withColumn(
-            "_b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-        )
-        px = p.withColumn("_b", F.pmod(F.hash("item_id"), F.lit(blocks))).withColumn(
-            "_c", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))
-        )
-        cells = blocks * chunks
-        pairs = px.repartition(cells, "_b", "_c").join(qx.repartition(cells, "_b", "_c"), ["_b", "_c", "term_id"])
-        scores = _sum_scores(pairs, ["_b", "_c", *keys, "item_id"]).drop("_b", "_c")
-    scores = scores.filter(F.col("score") > 0)
+    groups, q, p = _scoring_inputs(query, postings, keys)
+    n_items = p.select("item_id").distinct().count()
+    scores = _dot(q, p, groups.count(), n_items, broadcast_rows, item_blocks).filter(F.col("score") > 0)
+    labelled = scores.join(bounded_broadcast(groups), "_qid").select(*keys, "item_id", "score")
     if not include_zero:
-        return scores
-    groups = bounded_broadcast(q.select(*keys).distinct())
-    everything = p.select("item_id").distinct().join(groups, how="inner")
-    return everything.join(scores, [*keys, "item_id"], "left").select(
+        return labelled
+    everything = p.select("item_id").distinct().join(bounded_broadcast(groups.select(*keys)), how="inner")
+    return everything.join(labelled, [*keys, "item_id"], "left").select(
         *keys, "item_id", F.coalesce("score", F.lit(0.0)).alias("score")
     )
 
 
+def top_scores(query: DataFrame, postings: DataFrame, k: int = 10, keys: Sequence[str] = QUERY_KEYS,
+               strict: bool = False, broadcast_rows: int = BROADCAST_ROWS,
+               sample_buckets: int = SAMPLE_BUCKETS) -> DataFrame:
+    """(``*keys``, item_id, score, rank): the ranked best items of every query, exactly.
+
+    First the items of one hash bucket in ``sample_buckets`` are scored and
+    ranked; when a query has at least ``k`` ranked sample items, its k-th best
+    sample score (rounded) is a lower bound of its k-th best overall score.
+    The full scores are then cut at that bound before the ranking sort, which
+    so sees a few hundred candidates per query instead of every scored item.
+    """
+    groups, q, p = _scoring_inputs(query, postings, keys)
+    n_items = p.select("item_id").distinct().count()
+    n_queries = groups.count()
+    rounded = F.round(F.col("score"), RANK_DIGITS)
+    bounds = None
+    if sample_buckets > 1 and n_items >= sample_buckets * k:
+        # xxhash64, not the hash that partitions by item, so the sample spreads over all tasks
+        sample = p.filter(F.pmod(F.xxhash64("item_id"), F.lit(sample_buckets)) == 0)
+        sampled = _dot(q, sample, n_queries, n_items // sample_buckets, broadcast_rows, None)
+        ranked = rank_within(sampled.filter(F.col("score") > 0), ["_qid"], "score", k)
+        bounds = materialize(
+            ranked.groupBy("_qid")
+            .agg(F.count(F.lit(1)).alias("_n"), F.min(rounded).alias("_floor"))
+            .filter(F.col("_n") >= k)
+            .select("_qid", "_floor")
+        )
+    scores = _dot(q, p, n_queries, n_items, broadcast_rows, None).filter(F.col("score") > 0)
+    if bounds is not None:
+        scores = scores.join(bounded_broadcast(bounds), "_qid", "left").filter(
+            F.col("_floor").isNull() | (rounded >= F.col("_floor"))
+        )
+    ranked = rank_within(scores, ["_qid"], "score", k, "item_id" if strict else None)
+    return ranked.join(bounded_broadcast(groups), "_qid").select(*keys, "item_id", "score", "rank")
+
+
 def rank_within(df: DataFrame, keys: Sequence[str], value: str, k: int, strict_tiebreak: str | None = None) -> DataFrame:
     """Rows whose rank on ``value`` (rounded, descending) is at most ``k`` within ``keys``.
 
@@ -110,13 +164,16 @@ def rank_within(df: DataFrame, keys: Sequence[str], value: str, k: int, strict_t
 
 
 def top_items(scores: DataFrame, metadata: DataFrame, k: int = TOP_K, keys: Sequence[str] = QUERY_KEYS,
-              strict: bool = False) -> DataFrame:
+              strict: bool = False, ranked: bool = False) -> DataFrame:
     """Best items per group with artist and title: (``*keys``, rank, item_id, artist, title, score).
 
-    Metadata is attached after ranking, to the few surviving rows only.
+    ``scores`` are all scores, or (with ``ranked``) rows already ranked by
+    :func:`top_scores`. Metadata is attached after ranking, to the few
+    surviving rows only.
     """
-    ranked = rank_within(scores.filter(F.col("score") > 0), keys, "score", k, "item_id" if strict else None)
-    return ranked.join(metadata.select("item_id", "artist", "title"), "item_id").select(
+    if not ranked:
+        scores = rank_within(scores.filter(F.col("score") > 0), keys, "score", k, "item_id" if strict else None)
+    return scores.join(metadata.select("item_id", "artist", "title"), "item_id").select(
         *keys, F.col("rank").cast("int"), "item_id", "artist", "title", "score"
     )
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cantus.operators import catalog as cat
+from cantus.operators import clusters as cl
 from cantus.operators import messages as msg
+from cantus.operators import personalize as per
 from cantus.operators import search
 from cantus.operators import tokens as tok
 from cantus.operators import vocabulary as voc
@@ -173,7 +175,7 @@ def index_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def _index(spark: SparkSession, folder: str) -> idx.Index:
     build = _catalog(spark, folder)
-    return idx.Index(build.vocabulary, idx.postings_by_item(materialize(build.postings)), build.items)
+    return idx.Index(build.vocabulary, materialize(build.postings), materialize(build.items))
 
 
 # ----- topic and messages ---------------------------------------------------------------------
@@ -278,8 +280,9 @@ def query_vectors(spark: SparkSession, folder: str) -> DataFrame:
 # ----- matching -------------------------------------------------------------------------------
 
 
-def _suggest(spark: SparkSession, folder: str, **options) -> sug.Suggestions:
-    return sug.suggest(_records(spark, folder), _index(spark, folder), Tables(spark, folder).theme_words, **options)
+def _suggest(spark: SparkSession, folder: str, index: idx.Index | None = None, **options) -> sug.Suggestions:
+    index = index or _index(spark, folder)
+    return sug.suggest(_records(spark, folder), index, Tables(spark, folder).theme_words, **options)
 
 
 def cosine_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,9 +298,10 @@ def top_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_items_strict(spark: SparkSession, folder: str, k: int = search.TOP_K) -> DataFrame:
-    result = _suggest(spark, folder)
     index = _index(spark, folder)
-    return search.top_items(result.scores, index.items, k, strict=True)
+    result = _suggest(spark, folder, index)
+    best = search.top_scores(result.query, index.postings, k, strict=True)
+    return search.top_items(best, index.items, k, ranked=True)
 
 
 def suggest(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,3 +446,49 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
+
+
+# ----- personal suggestions and catalog clusters ----------------------------------------------
+
+
+def _profiles(spark: SparkSession, folder: str, vocabulary: DataFrame) -> DataFrame:
+    messages = materialize(_messages(spark, folder).select("record_id", "user_id", "text"))
+    terms = tok.message_terms(messages, vocabulary)
+    return per.user_profiles(messages, terms, Tables(spark, folder).follows)
+
+
+def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return _profiles(spark, folder, _vocabulary(spark, folder))
+
+
+def user_suggest(spark: SparkSession, folder: str, k: int = search.TOP_K) -> DataFrame:
+    index = _index(spark, folder)
+    profiles = materialize(_profiles(spark, folder, index.vocabulary))
+    return per.user_suggest(profiles, index.postings, index.items, k)
+
+
+def blended_scores(spark: SparkSession, folder: str, alpha: float = per.ALPHA, k: int = search.TOP_K) -> DataFrame:
+    """Blend each user's cosine with each theme's cosine (the whole feed as one batch)."""
+    index = _index(spark, folder)
+    profiles = materialize(_profiles(spark, folder, index.vocabulary))
+    user_scores = search.cosine_scores(profiles, index.postings, ["user_id"])
+    counts = sug.batch_term_counts(_records(spark, folder), Tables(spark, folder).theme_words, index.vocabulary,
+                                   batch=F.lit(0).cast("timestamp"))
+    themes = materialize(wt.query_vectors(counts))
+    theme_scores = search.cosine_scores(themes, index.postings).select("theme", "item_id", "score")
+    return per.blended_scores(profiles.select("user_id"), user_scores, theme_scores, alpha, k)
+
+
+def catalog_clusters(spark: SparkSession, folder: str, k: int = cl.CLUSTERS, rounds: int = cl.ROUNDS) -> DataFrame:
+    postings = materialize(_catalog(spark, folder).postings)
+    return cl.catalog_clusters(postings, k, rounds)[0]
+
+
+def clustered_search(spark: SparkSession, folder: str, k: int = search.TOP_K, clusters: int = cl.CLUSTERS,
+                     rounds: int = 10, probes: int = cl.PROBES) -> DataFrame:
+    """Approximate suggest: top items per batch and theme from the nearest clusters only."""
+    index = _index(spark, folder)
+    assignment, centroids = cl.catalog_clusters(index.postings, clusters, rounds)
+    counts = sug.batch_term_counts(_records(spark, folder), Tables(spark, folder).theme_words, index.vocabulary)
+    query = materialize(wt.query_vectors(counts))
+    return cl.clustered_search(query, index.postings, assignment, centroids, index.items, k, probes)

@@ -69,11 +69,12 @@ def suggest_from_counts(counts: DataFrame, index: Index, k: int = search.TOP_K,
     scoring_query = reweight(query) if reweight is not None else query
     options = {} if broadcast_rows is None else {"broadcast_rows": broadcast_rows}
     scores = search.cosine_scores(scoring_query, index.postings, KEYS, **options)
+    best = search.top_scores(scoring_query, index.postings, k, KEYS, **options)
     return Suggestions(
         term_counts=counts,
         query=query,
         scores=scores,
-        top_items=search.top_items(scores, index.items, k, KEYS),
+        top_items=search.top_items(best, index.items, k, KEYS, ranked=True),
         top_terms=search.top_terms(query, index.vocabulary, k, KEYS),
     )
 

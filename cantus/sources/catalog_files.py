@@ -156,3 +156,31 @@ def parse_pairs(lines: DataFrame, keys: list[str]) -> DataFrame:
 def read_bow_counts(bow_rows: DataFrame) -> DataFrame:
     """One count per line and original term position: (line_no, split, track_id, orig_id, tf)."""
     return parse_pairs(bow_rows, ["line_no", "split", "track_id"])
+
+
+# ----- supplied item IDF ----------------------------------------------------------------------
+
+
+def read_idf(spark: SparkSession, path: str) -> DataFrame:
+    """(term_id, idf) from a file of one float per line; the 0-based line number is the term id.
+
+    The file is vocabulary-sized, so it is read whole and split into lines,
+    which keeps line order exact. CR/LF endings are accepted; a final empty
+    line is ignored; a line that is not a number gives a null idf.
+    """
+    text = spark.read.text(path, wholetext=True)
+    lines = F.split(F.regexp_replace(F.regexp_replace("value", "\r", ""), "\n$", ""), "\n")
+    return text.select(F.posexplode(lines).alias("term_id", "line")).select(
+        F.col("term_id").cast("int"), F.expr("try_cast(trim(line) as double)").alias("idf")
+    )
+
+
+def write_idf(idf: DataFrame, path: str) -> None:
+    """Write (term_id, idf) as one float per line in term_id order, as :func:`read_idf` reads it."""
+    (
+        idf.orderBy("term_id")
+        .select(F.format_string("%.17g", F.col("idf")).alias("value"))
+        .coalesce(1)
+        .write.mode("overwrite")
+        .text(path)
+    )
