@@ -22,14 +22,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFram
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, storing it in the shared checkpoint folder.
 
-    Used for small intermediate tables that later steps both size-check and
-    join, so their inputs are not read twice. The stored copy survives the loss
-    of an executor.
+    Used for intermediate tables that later steps both size-check and join, so
+    their inputs are not read twice. The input is cached while it is written,
+    so it is computed once. The stored copy survives the loss of an executor.
     """
     from cantus.session import shared_dir
 
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
 
 
 def dense_index(df: DataFrame, order_col: str, out_col: str = "seq", bucket_width: int = 1 << 20) -> DataFrame:

@@ -41,6 +41,8 @@ TOP_K = 10
 GROUPS_PER_TASK = 2_000_000
 # Items are sampled 1 in this many to bound each query's k-th best score.
 SAMPLE_BUCKETS = 16
+# Query-item pairs below which one exact pass is cheaper than sampling first.
+SAMPLE_MIN_PAIRS = 20_000_000
 
 
 def _scoring_inputs(query: DataFrame, postings: DataFrame, keys: Sequence[str]):
@@ -126,7 +128,7 @@ def top_scores(query: DataFrame, postings: DataFrame, k: int = 10, keys: Sequenc
     n_queries = groups.count()
     rounded = F.round(F.col("score"), RANK_DIGITS)
     bounds = None
-    if sample_buckets > 1 and n_items >= sample_buckets * k:
+    if sample_buckets > 1 and n_items >= sample_buckets * k and n_items * n_queries >= SAMPLE_MIN_PAIRS:
         # xxhash64, not the hash that partitions by item, so the sample spreads over all tasks
         sample = p.filter(F.pmod(F.xxhash64("item_id"), F.lit(sample_buckets)) == 0)
         sampled = _dot(q, sample, n_queries, n_items // sample_buckets, broadcast_rows, None)

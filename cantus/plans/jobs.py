@@ -285,8 +285,10 @@ def _suggest(spark: SparkSession, folder: str, index: idx.Index | None = None, *
     return sug.suggest(_records(spark, folder), index, Tables(spark, folder).theme_words, **options)
 
 
-def cosine_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return _suggest(spark, folder).scores
+def cosine_scores(spark: SparkSession, folder: str, include_zero: bool = False) -> DataFrame:
+    index = _index(spark, folder)
+    result = _suggest(spark, folder, index)
+    return search.cosine_scores(result.query, index.postings, include_zero=include_zero)
 
 
 def top_terms(spark: SparkSession, folder: str) -> DataFrame:

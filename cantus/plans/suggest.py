@@ -32,7 +32,7 @@ class Suggestions:
 
     term_counts: DataFrame  # batch, theme, term_id, term, tf
     query: DataFrame  # batch, theme, term_id, term, weight, norm
-    scores: DataFrame  # batch, theme, item_id, score
+    scoring_query: DataFrame  # the query vectors used for scoring (reweighted or not)
     top_items: DataFrame  # batch, theme, rank, item_id, artist, title, score
     top_terms: DataFrame  # batch, theme, rank, term_id, term, display, weight
 
@@ -68,12 +68,11 @@ def suggest_from_counts(counts: DataFrame, index: Index, k: int = search.TOP_K,
     query = materialize(wt.query_vectors(counts, KEYS))
     scoring_query = reweight(query) if reweight is not None else query
     options = {} if broadcast_rows is None else {"broadcast_rows": broadcast_rows}
-    scores = search.cosine_scores(scoring_query, index.postings, KEYS, **options)
     best = search.top_scores(scoring_query, index.postings, k, KEYS, **options)
     return Suggestions(
         term_counts=counts,
         query=query,
-        scores=scores,
+        scoring_query=scoring_query,
         top_items=search.top_items(best, index.items, k, KEYS, ranked=True),
         top_terms=search.top_terms(query, index.vocabulary, k, KEYS),
     )
