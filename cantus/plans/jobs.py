@@ -362,8 +362,8 @@ def _block_frequency(spark: SparkSession, folder: str, vocabulary: DataFrame, si
     return spark.read.schema("term_id INT, term STRING, df BIGINT, n_blocks BIGINT").parquet(path)
 
 
-def block_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return _block_frequency(spark, folder, _vocabulary(spark, folder))
+def block_frequency(spark: SparkSession, folder: str, size: int = BLOCK_LINES) -> DataFrame:
+    return _block_frequency(spark, folder, _vocabulary(spark, folder), size)
 
 
 def query_idf_weights(spark: SparkSession, folder: str) -> DataFrame:

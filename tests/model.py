@@ -260,3 +260,72 @@ def decode(value):
 def in_box(m, box=BOX) -> bool:
     west, south, east, north = box
     return m["lon"] is not None and m["lat"] is not None and west <= m["lon"] <= east and south <= m["lat"] <= north
+
+
+def user_profiles(model: Model) -> dict:
+    follows = rows(model.folder, "follows")
+    users = {m["user_id"] for m in model.messages.values() if m["user_id"] is not None}
+    users |= {f["follower_id"] for f in follows}
+    sources = {u: {u} for u in users}
+    for f in follows:
+        sources[f["follower_id"]].add(f["followee_id"])
+    by_sender = defaultdict(Counter)
+    for m in model.messages.values():
+        if m["user_id"] is not None:
+            for i in model.terms(m["text"]):
+                by_sender[m["user_id"]][i] += 1
+    profiles = {}
+    for u, srcs in sources.items():
+        c = Counter()
+        for s in srcs:
+            c.update(by_sender.get(s, {}))
+        if c:
+            mx = max(c.values())
+            ws = {i: A + (1 - A) * n / mx for i, n in c.items()}
+            profiles[u] = (ws, math.sqrt(sum(w * w for w in ws.values())))
+    return profiles
+
+
+def archive_blocks(model: Model, size: int) -> dict:
+    lines = sorted(rows(model.folder, "archive_lines"), key=lambda r: r["line_no"])
+    n_blocks = len(lines) // size
+    seen = defaultdict(set)
+    for seq, r in enumerate(lines[: n_blocks * size]):
+        value = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        m = decode(value)
+        if m is not None:
+            for i in model.terms(m["text"]):
+                seen[i].add(seq // size)
+    return {i: (len(seen.get(i, ())), n_blocks) for i in model.term_of}
+
+
+def kmeans(model: Model, k: int, rounds: int) -> dict:
+    units = {t: {i: w / model.norms[t] for i, w in ws.items()} for t, ws in model.weights.items()}
+    ids = sorted(units)
+    cents = [dict(units[t]) for t in ids[:k]]
+    assignment = None
+    for _ in range(rounds):
+        new = {}
+        for t in ids:
+            best, best_c = 0.0, 0
+            for c, cv in enumerate(cents):
+                cn = math.sqrt(sum(v * v for v in cv.values()))
+                if cn == 0:
+                    continue
+                cos = sum(x * cv.get(i, 0.0) for i, x in units[t].items()) / cn
+                if cos > best + 1e-12:
+                    best, best_c = cos, c
+            new[t] = best_c
+        changed = assignment is None or new != assignment
+        assignment = new
+        if not changed:
+            break
+        for c in range(len(cents)):
+            members = [t for t in ids if assignment[t] == c]
+            if members:
+                acc = Counter()
+                for t in members:
+                    for i, x in units[t].items():
+                        acc[i] += x
+                cents[c] = {i: v / len(members) for i, v in acc.items()}
+    return assignment
