@@ -115,3 +115,21 @@ __all__ = [
     "attach_metadata",
     "cap_catalog",
 ]
+
+
+# ----- reference SQL (DuckDB) ---------------------------------------------------------------
+
+UNION_SPLITS_SQL = r"""
+WITH winning AS (SELECT track_id, arg_max(pairs, line_no) AS pairs FROM bow_rows GROUP BY track_id),
+pieces AS (SELECT track_id, unnest(string_split(pairs, ',')) AS piece FROM winning)
+SELECT track_id, TRY_CAST(split_part(piece, ':', 1) AS INTEGER) AS orig_id,
+       SUM(TRY_CAST(split_part(piece, ':', 2) AS BIGINT)) AS tf
+FROM pieces WHERE regexp_full_match(piece, '[0-9]+:[0-9]+')
+GROUP BY track_id, orig_id
+"""
+
+DROP_EXCLUDED_ITEMS_SQL = f"""
+WITH merged AS ({UNION_SPLITS_SQL})
+SELECT * FROM merged
+WHERE track_id NOT IN (SELECT regexp_replace(track_id, '[\\r\\n]', '', 'g') FROM excluded_ids)
+"""

@@ -82,3 +82,35 @@ def arrival_batch(ts: str = "arrived_at", seconds: int = BATCH_SECONDS) -> F.Col
     micros = F.unix_micros(F.col(ts))
     width = F.lit(seconds * 1_000_000)
     return F.timestamp_micros(micros - F.pmod(micros, width))
+
+
+# ----- reference SQL (DuckDB) ---------------------------------------------------------------
+
+MESSAGES_SQL = r"""
+WITH parsed AS (
+  SELECT record_id, arrived_at, value AS v FROM feed_records WHERE topic = 'msgs.geo'
+), objects AS (
+  SELECT * FROM parsed WHERE json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(v, '$.text') = 'VARCHAR'
+)
+SELECT record_id, arrived_at,
+  CASE WHEN json_type(v, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(v, '$.id') AS BIGINT) END AS msg_id,
+  CASE WHEN json_type(v, '$.user.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(v, '$.user.id') AS BIGINT) END AS user_id,
+  try_strptime(regexp_replace(json_extract_string(v, '$.created_at'), '^[^ ]+ +', ''), '%b %d %H:%M:%S %z %Y') AS created_at,
+  CASE WHEN json_type(v, '$.coordinates.coordinates[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract_string(v, '$.coordinates.coordinates[0]') AS DOUBLE) END AS lon,
+  CASE WHEN json_type(v, '$.coordinates.coordinates[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract_string(v, '$.coordinates.coordinates[1]') AS DOUBLE) END AS lat,
+  json_extract_string(v, '$.text') AS text
+FROM objects
+"""
+
+BBOX_SQL = f"""
+WITH messages AS ({MESSAGES_SQL})
+SELECT record_id, lon, lat, text FROM messages
+WHERE lon BETWEEN -125.00 AND -66.93 AND lat BETWEEN 24.94 AND 49.59
+"""
+
+ROUTE_THEMES_SQL = f"""
+WITH messages AS ({MESSAGES_SQL})
+SELECT record_id, theme FROM messages JOIN theme_words ON contains(text, needle)
+"""

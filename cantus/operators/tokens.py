@@ -94,3 +94,30 @@ def terms_from_token_counts(token_counts: DataFrame, keys: Sequence[str], vocabu
 def message_terms(messages: DataFrame, vocabulary: DataFrame, key: str = "record_id") -> DataFrame:
     """(record_id, term_id, term, tf): each message's vocabulary terms with counts."""
     return count_terms(message_tokens(messages, [key]), [key], vocabulary)
+
+
+# ----- reference SQL (DuckDB) ---------------------------------------------------------------
+
+STRIP_LINKS_SQL = r"""
+SELECT record_id, regexp_replace(text, 'http[^ \t\n\r\f\v]+', '', 'g') AS text FROM messages
+"""
+STRIP_NON_LETTERS_SQL = r"""
+SELECT record_id,
+       regexp_replace(regexp_replace(text, 'http[^ \t\n\r\f\v]+', '', 'g'), '[^a-zA-Z''\- \t\n\r\f\v]', '', 'g') AS text
+FROM messages
+"""
+TOKENIZE_SQL = r"""
+SELECT record_id, CAST(generate_subscripts(tokens, 1) - 1 AS INTEGER) AS pos, unnest(tokens) AS token
+FROM (
+  SELECT record_id, list_filter(string_split(lower(
+    regexp_replace(regexp_replace(text, 'http[^ \t\n\r\f\v]+', '', 'g'), '[^a-zA-Z''\- \t\n\r\f\v]', '', 'g')), ' '),
+    lambda x: x <> '') AS tokens FROM messages
+) AS cleaned
+"""
+
+
+def with_messages(sql: str) -> str:
+    """Prefix one of the SQL texts above with the decoded messages as a CTE."""
+    from cantus.operators.messages import MESSAGES_SQL
+
+    return f"WITH messages AS ({MESSAGES_SQL}) {sql}"

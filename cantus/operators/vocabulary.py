@@ -72,3 +72,9 @@ def unstem_terms(message_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return seen.join(vocabulary_lookup(vocabulary, "term_id", "term", "display"), "term_id").select(
         "term_id", "term", "display"
     )
+
+
+# Reference SQL (DuckDB): distinct mapping stems made only of clean characters.
+CLEAN_TERMS_SQL = r"""
+SELECT DISTINCT stem AS term FROM stem_map WHERE NOT regexp_matches(stem, '[^a-zA-Z''\- \t\n\r\f\v]')
+"""

@@ -184,3 +184,41 @@ def write_idf(idf: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .text(path)
     )
+
+
+# ----- reference SQL (DuckDB) for the readers -------------------------------------------------
+
+READ_STOPWORDS_SQL = r"""
+SELECT DISTINCT regexp_replace(word, '[\r\n]', '', 'g') AS word FROM stop_lines
+"""
+
+READ_EXCLUDED_IDS_SQL = r"""
+SELECT DISTINCT regexp_replace(track_id, '[\r\n]', '', 'g') AS track_id FROM excluded_ids
+"""
+
+READ_STEM_MAPPING_SQL = r"""
+SELECT stem AS term, arg_max(word, line_no) AS display FROM stem_map GROUP BY stem
+"""
+
+READ_BOW_HEADER_SQL = r"""
+SELECT orig_id, term FROM bow_header
+"""
+
+READ_ITEM_METADATA_SQL = r"""
+WITH cleaned AS (
+  SELECT track_id, song_id, artist, regexp_replace(title, '[\r\n]', '', 'g') AS title FROM track_lines
+)
+SELECT track_id AS item_id, min({'artist': artist, 'title': title}).artist AS artist,
+       min({'artist': artist, 'title': title}).title AS title
+FROM cleaned
+WHERE length(track_id) > 0 AND length(song_id) > 0 AND length(artist) > 0 AND length(title) > 0
+GROUP BY track_id
+"""
+
+READ_BOW_COUNTS_SQL = r"""
+WITH pieces AS (SELECT line_no, split, track_id, unnest(string_split(pairs, ',')) AS piece FROM bow_rows)
+SELECT line_no, split, track_id, TRY_CAST(split_part(piece, ':', 1) AS INTEGER) AS orig_id,
+       SUM(TRY_CAST(split_part(piece, ':', 2) AS BIGINT)) AS tf
+FROM pieces WHERE regexp_full_match(piece, '[0-9]+:[0-9]+')
+GROUP BY line_no, split, track_id, orig_id
+"""

@@ -148,3 +148,20 @@ def publish_messages(archive: DataFrame, target: KafkaTopic | str, topic: str =
     )
     records.write.mode("append").parquet(target)
     return sent
+
+
+# ----- reference SQL (DuckDB) ---------------------------------------------------------------
+
+READ_TOPIC_SQL = r"""
+SELECT kafka_partition, kafka_offset, arrived_at, value FROM feed_records WHERE topic = 'msgs.geo'
+"""
+
+READ_ARCHIVE_SQL = r"""
+SELECT CAST(row_number() OVER (ORDER BY line_no) - 1 AS BIGINT) AS seq, regexp_replace(line, '\r$', '') AS value
+FROM archive_lines
+"""
+
+PUBLISH_ONCE_SQL = f"""
+WITH lines AS ({READ_ARCHIVE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY seq) - 1 AS BIGINT) AS seq, value FROM lines WHERE length(value) > 0
+"""
