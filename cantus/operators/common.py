@@ -9,14 +9,24 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def within_rows(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; the answer is kept on ``df`` for reuse."""
+    known = getattr(df, "_cantus_rows_within", None)
+    if known is not None and known[0] == max_rows:
+        return known[1]
+    ok = df.limit(max_rows + 1).count() <= max_rows
+    object.__setattr__(df, "_cantus_rows_within", (max_rows, ok))
+    return ok
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, checked: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast of ``df`` only after checking that it has at most ``max_rows`` rows.
 
-    Beyond the bound the plain DataFrame is returned and Spark shuffles both
-    sides (AQE may still broadcast it from runtime statistics).
+    ``checked`` may name the table ``df`` was projected from, whose size
+    bounds it. Beyond the bound the plain DataFrame is returned and Spark
+    shuffles both sides (AQE may still broadcast it from runtime statistics).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if within_rows(checked if checked is not None else df, max_rows) else df
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -49,8 +49,8 @@ def build_vocabulary(header: DataFrame, usable: DataFrame) -> DataFrame:
 
 
 def vocabulary_lookup(vocabulary: DataFrame, *cols: str) -> DataFrame:
-    """The vocabulary narrowed to ``cols``, broadcast after a size check."""
-    return bounded_broadcast(vocabulary.select(*cols))
+    """The vocabulary narrowed to ``cols``, broadcast after a size check (done once per table)."""
+    return bounded_broadcast(vocabulary.select(*cols), checked=vocabulary)
 
 
 def keep_vocabulary(tokens: DataFrame, dictionary: DataFrame, vocabulary: DataFrame) -> DataFrame:
