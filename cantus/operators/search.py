@@ -9,11 +9,13 @@ Two physical shapes, chosen from the checked size of the query side:
   themes x vocabulary rows) go to every executor; the postings stay where
   they are, and when they are hash-partitioned by ``item_id`` the per-item sum
   needs no shuffle at all;
-* **blocked** - many queries (a backfill over all batches, or per-user
-  profiles): queries are cut into chunks of at most ``broadcast_rows`` rows and
-  postings into item blocks; each (block, chunk) cell is one co-partitioned
-  join and sum, so neither the partial products nor a frequent term's postings
-  are ever shuffled by term.
+* **chunked** - many queries (a backfill over all batches, or per-user
+  profiles): queries are cut into chunks of about ``broadcast_rows`` rows, and
+  each chunk is one broadcast join against the same item-partitioned postings;
+  with more than ``MAX_BROADCAST_CHUNKS`` chunks, postings are cut into item
+  blocks too and each (block, chunk) cell is one co-partitioned join and sum.
+  Neither the partial products nor a frequent term's postings are ever
+  shuffled by term.
 
 Ranking keeps ties with ``rank()`` on scores rounded to 6 places; Spark plans
 ``rank() <= k`` as a partial per-partition limit before the shuffle
@@ -24,6 +26,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +46,10 @@ GROUPS_PER_TASK = 2_000_000
 SAMPLE_BUCKETS = 16
 # Query-item pairs below which one exact pass is cheaper than sampling first.
 SAMPLE_MIN_PAIRS = 20_000_000
+# Most query chunks scored as separate broadcast joins; beyond it, replicated (item block x chunk) cells.
+MAX_BROADCAST_CHUNKS = 64
+# Spare room per chunk, as query sizes vary between chunks.
+CHUNK_HEADROOM = 1.5
 
 
 def _scoring_inputs(query: DataFrame, postings: DataFrame, keys: Sequence[str]):
@@ -76,8 +83,22 @@ def _dot(q: DataFrame, p: DataFrame, n_queries: int, n_items: int, broadcast_row
         return pairs.groupBy("_qid", "item_id").agg(
             F.least(F.sum(F.col("qw") * F.col("dw")), F.lit(1.0)).alias("score")
         )
+    n_rows = q.count()
+    chunks = math.ceil(CHUNK_HEADROOM * n_rows / broadcast_rows)
+    if chunks <= MAX_BROADCAST_CHUNKS:
+        # One broadcast join per query chunk, all against the same item-partitioned postings
+        # (Spark reuses that one exchange); each chunk's sum stays local to its item partition.
+        per_chunk = math.ceil(n_queries / chunks)
+        parts = item_blocks or min(4096, max(floor_parts, math.ceil(n_items * per_chunk / GROUPS_PER_TASK)))
+        by_item = p.repartition(parts, "item_id")
+        pieces = [
+            by_item.join(F.broadcast(q.filter(F.pmod(F.col("_qid"), F.lit(chunks)) == c)), "term_id")
+            .groupBy("_qid", "item_id")
+            .agg(F.least(F.sum(F.col("qw") * F.col("dw")), F.lit(1.0)).alias("score"))
+            for c in range(chunks)
+        ]
+        return reduce(DataFrame.unionByName, pieces)
     blocks = item_blocks or floor_parts
-    chunks = math.ceil(q.count() / broadcast_rows)
     qx = q.withColumn("_c", F.pmod(F.col("_qid"), F.lit(chunks))).withColumn(
         "_b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     )

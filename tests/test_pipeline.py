@@ -157,3 +157,26 @@ def test_batches_are_arrival_intervals(model):
         b = batch_of(m["arrived_at"])
         assert b <= m["arrived_at"] and (m["arrived_at"] - b).total_seconds() < 240
         assert r6(0.5) == 0.5
+
+
+def test_scoring_paths_agree(spark):
+    """Broadcast, chunked and blocked scoring plans give the same ranked rows."""
+    from cantus.operators import search
+    from cantus.operators import weights as wt
+    from cantus.plans import suggest as sug
+    from cantus.sources.tables import Tables
+    from conftest import data_dir
+
+    folder = f"{data_dir()}/sf0.001"
+    index = jobs._index(spark, folder)
+    counts = sug.batch_term_counts(jobs._records(spark, folder), Tables(spark, folder).theme_words, index.vocabulary)
+    query = wt.query_vectors(counts).persist()
+    n_rows = query.count()
+
+    def ranked(bound):
+        rows = search.top_scores(query, index.postings, 10, broadcast_rows=bound).collect()
+        return sorted((r["batch"], r["theme"], r["item_id"], r["rank"], round(r["score"], 9)) for r in rows)
+
+    whole = ranked(search.BROADCAST_ROWS)
+    assert ranked(max(1, n_rows // 5)) == whole
+    assert ranked(max(1, n_rows // 200)) == whole
