@@ -117,3 +117,21 @@ def test_decode_made_up_records():
     assert decode('{"text": 5}') is None
     assert decode('{"text": "ok"}')["text"] == "ok"
     assert math.isclose(1.0, 1.0) and timedelta(0) == timedelta(0)
+
+
+def test_salted_profiles_match(spark, folder, model):
+    """With a tiny threshold every followed account is salted; the profiles must not change."""
+    from cantus.operators import messages as msg
+    from cantus.operators import personalize as per
+    from cantus.operators import tokens as tok
+    from cantus.sources.tables import Tables
+
+    vocabulary = jobs._vocabulary(spark, folder)
+    messages = msg.extract_text(jobs._records(spark, folder)).select("record_id", "user_id", "text")
+    terms = tok.message_terms(messages, vocabulary)
+    salted = per.user_profiles(messages, terms, Tables(spark, folder).follows, hot_followers=1, salt=4)
+    want = user_profiles(model)
+    got = collect(salted, "user_id", "term_id")
+    assert set(got) == {(u, i) for u, (ws, n) in want.items() for i in ws}
+    for (u, i), v in got.items():
+        assert close(v["weight"], want[u][0][i])
