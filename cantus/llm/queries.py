@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cantus.llm import quality
+from cantus.llm import near_duplicates, quality
 from cantus.sources.tables import table_path
 
 
@@ -15,3 +16,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol, line and repetition counts of every document, and whether it is worth keeping."""
     return quality.quality_report(_table(spark, folder, "documents"))
+
+
+def near_duplicates_by_simhash(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document; a group is named by its smallest id."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+    return groups.select(
+        F.col("id").alias("doc_id"),
+        F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+        F.col("group_id").alias("component_id"),
+    )
