@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cantus.llm.text import free_name, split_words, text_or_empty
+from cantus.llm.text import SPACE, split_words, text_or_empty
 
 # Words of a window that counts as repeated text; a power of two.
 WINDOW_WORDS = 8
@@ -49,78 +49,84 @@ RULES = (
 )
 
 
-def _repeated_words(hashes: Column, n_words: Column) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where the optimizer copies the expression."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _window_hashes(hashes: Column, use: Callable[[Column], Column], width: int = 1) -> Column:
+    """``use`` of the hash of each window, given those of all words.
+
+    Hashes of two, four and eight words come from two of half the length, as
+    slicing out each window would copy the whole array each time.
+    """
+    if width == WINDOW_WORDS:
+        return use(F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - (WINDOW_WORDS - 1), F.lit(0))))
+    double = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + width)))
+    return _let(double, lambda longer: _window_hashes(longer, use, 2 * width))
+
+
+def _repeated_words(windows: Column) -> Column:
     """Words inside windows found twice or more, given one hash per window start.
 
     Only texts with an equal pair of windows are sorted. In the sorted array a
     window is repeated if a neighbour has its hash; each repeated start then
     covers the words up to the next one, a full window at most.
     """
-    ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    ordered = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
     def starts(pairs: Column) -> Column:
-        same = lambda i, x: F.coalesce(F.get(pairs, i)["h"] == x["h"], F.lit(False))
-        return F.sort_array(
-            F.transform(F.filter(pairs, lambda x, i: same(i - 1, x) | same(i + 1, x)), lambda x: x["i"])
-        )
+        def same(i: Column, x: Column) -> Column:
+            return F.coalesce(F.get(pairs, i)["h"] == x["h"], F.lit(False))
+
+        repeated = F.filter(pairs, lambda x, i: same(i - 1, x) | same(i + 1, x))
+        return F.sort_array(F.transform(repeated, lambda x: x["i"]))
 
     def covered(at: Column) -> Column:
-        gap = lambda x, i: F.least(F.coalesce(F.get(at, i + 1) - x, F.lit(WINDOW_WORDS)), F.lit(WINDOW_WORDS))
-        return F.aggregate(F.transform(at, gap), F.lit(0), lambda a, b: a + b)
+        full = F.lit(WINDOW_WORDS)
+        return F.aggregate(
+            F.transform(at, lambda x, i: F.least(F.coalesce(F.get(at, i + 1) - x, full), full)), F.lit(0), lambda a, b: a + b
+        )
 
-    # A one-element transform binds an array to a variable, so it is built once per text.
-    bound = lambda value, f: F.get(F.transform(F.array(value), f), F.lit(0))
-    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(
-        bound(ordered, lambda pairs: bound(starts(pairs), covered))
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(
+        _let(ordered, lambda pairs: _let(starts(pairs), covered))
     )
 
 
-def _pair_hash(hashes: Column, offset: int) -> Callable[[Column, Column], Column]:
-    return lambda h, i: F.xxhash64(h, F.get(hashes, i + offset))
-
-
-def measure(df: DataFrame, text_col: str = "text") -> tuple[DataFrame, dict[str, Column]]:
-    """``df`` with two helper columns, and the measures as columns over it."""
-    text, words, lines = (free_name(df, x) for x in ("q_text", "q_words", "q_lines"))
-    out = df.withColumn(text, text_or_empty(df, text_col))
-    out = out.withColumns({
-        words: split_words(F.col(text)),
-        lines: F.filter(F.split(F.col(text), "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\f\r")) != ""),
-    })
-    single, hashes = free_name(df, "q_word_hashes"), free_name(df, "q_windows")
-    w, n = F.col(words), F.size(words)
-    out = out.withColumn(single, F.transform(w, lambda x: F.xxhash64(x)))
-    # Hashes of two, four and eight words come from two of half the length: slicing would copy the whole array each time.
-    out = out.withColumn(hashes, F.col(single))
-    width = 1
-    while width < WINDOW_WORDS:
-        at = F.col(hashes)
-        out = out.withColumn(hashes, F.transform(at, _pair_hash(at, width)))
-        width *= 2
-    out = out.withColumn(hashes, F.slice(hashes, F.lit(1), F.greatest(n - (WINDOW_WORDS - 1), F.lit(0))))
-    repeated = free_name(df, "q_repeated")
-    out = out.withColumn(repeated, _repeated_words(F.col(hashes), n))
-    per_word = F.greatest(n, F.lit(1))
-    chars = F.length(F.array_join(w, ""))
-    symbols = F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))
-    capitals = F.length(F.regexp_replace(text, r"\P{Lu}+", ""))
-    dup_lines = F.size(lines) - F.size(F.array_distinct(lines))
-    stop = F.size(F.filter(w, lambda x: x.isin([*STOP_WORDS, *map(str.capitalize, STOP_WORDS)])))
-    stutter = F.size(F.filter(single, lambda x, i: F.coalesce(x == F.get(single, i - 1), F.lit(False))))
-    return out, {
-        "n_words": n,
-        "word_chars": chars,
-        "n_symbols": symbols,
-        "n_dup_lines": dup_lines,
-        "n_repeat_words": F.col(repeated),
-        "repeat_percent": 100 * F.col(repeated) / per_word,
-        "mean_word_chars": chars / per_word,
-        "symbol_ratio": symbols / per_word,
-        "capital_ratio": capitals / F.greatest(chars, F.lit(1)),
-        "stutter_ratio": stutter / per_word,
-        "stop_word_ratio": stop / per_word,
-        "dup_line_ratio": dup_lines / F.greatest(F.size(lines), F.lit(1)),
-    }
+def measured(text: Column, use: Callable[[dict[str, Column]], Column]) -> Column:
+    """``use`` of a text's measures, by name, as one column expression."""
+
+    def measures(words: Column, lines: Column, hashes: Column, repeated: Column) -> dict[str, Column]:
+        n = F.size(words)
+        per_word = F.greatest(n, F.lit(1))
+        chars = F.length(F.array_join(words, ""))
+        symbols = F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))
+        capitals = F.length(F.regexp_replace(text, r"\P{Lu}+", ""))
+        dup_lines = F.size(lines) - F.size(F.array_distinct(lines))
+        stop = F.size(F.filter(words, lambda x: x.isin([*STOP_WORDS, *map(str.capitalize, STOP_WORDS)])))
+        stutter = F.size(F.filter(hashes, lambda x, i: F.coalesce(x == F.get(hashes, i - 1), F.lit(False))))
+        return {
+            "n_words": n,
+            "word_chars": chars,
+            "n_symbols": symbols,
+            "n_dup_lines": dup_lines,
+            "n_repeat_words": repeated,
+            "repeat_percent": 100 * repeated / per_word,
+            "mean_word_chars": chars / per_word,
+            "symbol_ratio": symbols / per_word,
+            "capital_ratio": capitals / F.greatest(chars, F.lit(1)),
+            "stutter_ratio": stutter / per_word,
+            "stop_word_ratio": stop / per_word,
+            "dup_line_ratio": dup_lines / F.greatest(F.size(lines), F.lit(1)),
+        }
+
+    lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
+    return _let(split_words(text), lambda words: _let(lines, lambda own: _let(
+        F.transform(words, lambda x: F.xxhash64(x)),
+        lambda hashes: _window_hashes(hashes, lambda windows: _let(
+            _repeated_words(windows), lambda repeated: use(measures(words, own, hashes, repeated)),
+        )),
+    )))
 
 
 def passes(measures: dict[str, Column], rules: tuple[Rule, ...]) -> Column:
@@ -134,25 +140,30 @@ def passes(measures: dict[str, Column], rules: tuple[Rule, ...]) -> Column:
     return ok
 
 
+def _verdict(measures: dict[str, Column], rules: tuple[Rule, ...]) -> Column:
+    # "when" leaves the other measures of documents that fail a base rule uncomputed.
+    return F.when(passes(measures, BASE_RULES), passes(measures, rules)).otherwise(False)
+
+
 def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its counts, whether it fails a base rule, and whether it is kept.
 
     A null text has no words and fails. Repeated rows each get their own row,
     a null id stays null, and an empty table gives an empty result.
     """
-    df, m = measure(docs.select(id_col, text_col), text_col)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    base = passes(m, BASE_RULES)
-    return df.select(
-        id_col,
-        *(m[c].cast("long").alias(c) for c in counts),
-        (~base).alias("base_failed"),
-        # "when" leaves the other measures of documents that failed uncomputed.
-        F.when(base, passes(m, rules)).otherwise(False).alias("kept"),
-    )
+
+    def report(m: dict[str, Column]) -> Column:
+        return F.struct(
+            *(m[c].cast("long").alias(c) for c in counts),
+            (~passes(m, BASE_RULES)).alias("base_failed"),
+            _verdict(m, rules).alias("kept"),
+        )
+
+    found = measured(text_or_empty(docs, text_col), report)
+    return docs.select(id_col, found.alias("found")).select(id_col, "found.*")
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass every rule, with their own columns only."""
-    df, m = measure(docs, text_col)
-    return df.filter(F.when(passes(m, BASE_RULES), passes(m, rules)).otherwise(False)).select(*docs.columns)
+    return docs.filter(measured(text_or_empty(docs, text_col), lambda m: _verdict(m, rules)))
