@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cantus.llm import near_duplicates, quality
+from cantus.llm import contamination, mixing, near_duplicates, quality
 from cantus.sources.tables import table_path
 
 
@@ -26,3 +26,23 @@ def near_duplicates_by_simhash(spark: SparkSession, folder: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         F.col("group_id").alias("component_id"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: words, words inside benchmark windows, the items found, and whether it is contaminated."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    marked, found = contamination.find_contamination(docs, _table(spark, folder, "benchmark"))
+    items = F.col(found)["items"]
+    return marked.select(
+        "doc_id",
+        F.col(found)["n_words"].alias("n_words"),
+        contamination.hit_words(F.col(found)["spans"]).alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort(items), ","), 256).alias("items_sha256"),
+        contamination.is_contaminated(F.col(found)).alias("contaminated"),
+    )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The training order of all documents, with small sources repeated towards even weights."""
+    return mixing.mixture(_table(spark, folder, "documents"))
