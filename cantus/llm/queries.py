@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cantus.llm import contamination, mixing, near_duplicates, quality
+from cantus.llm import contamination, mixing, near_duplicates, quality, token_files
 from cantus.sources.tables import table_path
 
 
@@ -46,3 +46,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The training order of all documents, with small sources repeated towards even weights."""
     return mixing.mixture(_table(spark, folder, "documents"))
+
+
+def token_report(files: DataFrame) -> DataFrame:
+    """Start, length and CRC-32 of each document's ids."""
+    return files.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum in the token files written from all texts."""
+    return token_report(token_files.token_files(_table(spark, folder, "documents")))
