@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cantus.llm import contamination, mixing, near_duplicates, quality, token_files
+from cantus.llm import contamination, mixing, near_duplicates, quality, repeated_lines, token_files
 from cantus.sources.tables import table_path
 
 
@@ -56,3 +56,9 @@ def token_report(files: DataFrame) -> DataFrame:
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place, length and checksum in the token files written from all texts."""
     return token_report(token_files.token_files(_table(spark, folder, "documents")))
+
+
+def repeated_lines_and_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line or sentence to remove from a document, and the document that has it first."""
+    found = repeated_lines.repeated_units(_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "start", "end", F.col("first_id").alias("first_doc_id"), "first_start")
