@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cantus.llm import contamination, mixing, near_duplicates, quality, repeated_lines, token_files
+from cantus.llm import archives, contamination, mixing, near_duplicates, quality, repeated_lines, token_files
 from cantus.sources.tables import table_path
 
 
@@ -62,3 +62,9 @@ def repeated_lines_and_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """Every line or sentence to remove from a document, and the document that has it first."""
     found = repeated_lines.repeated_units(_table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), "start", "end", F.col("first_id").alias("first_doc_id"), "first_start")
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """What archives written from all pages hold for each page: payload size, digest, and the page it repeats."""
+    pages = archives.archived_pages(_table(spark, folder, "pages"))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
