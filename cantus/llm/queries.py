@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cantus.llm import archives, contamination, mixing, near_duplicates, quality, repeated_lines, token_files
+from cantus.llm import archives, contamination, mixing, near_duplicates, private_data, quality, repeated_lines, token_files
 from cantus.sources.tables import table_path
 
 
@@ -68,3 +68,22 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     """What archives written from all pages hold for each page: payload size, digest, and the page it repeats."""
     pages = archives.archived_pages(_table(spark, folder, "pages"))
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and places of addresses and numbers, and of words that disclose them."""
+    found = private_data.find_private(_table(spark, folder, "documents"))
+    kinds = [kind for kind, *_ in private_data.KINDS]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *(count(k).alias(f"n_{k}") for k in kinds),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(kinds))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
