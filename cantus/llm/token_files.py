@@ -36,7 +36,9 @@ FILE_IDS = 4 << 20
 # Documents per file, which bounds its index.
 FILE_DOCUMENTS = 100_000
 # Pieces of text whose ids are remembered.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 1_000_000
+# Marks that often follow a word.
+MARKS = ".,;:!?"
 
 
 # ----- Elias-Fano sequences -------------------------------------------------------------------
@@ -128,7 +130,7 @@ def pack(doc_ids: list[int | None], ids: list[bytes], width: int) -> bytes:
 
 
 class PieceEncoder:
-    """Encodes texts by their pieces between single spaces, remembering the ids of each piece.
+    """Encodes texts with a byte-level tokenizer, by their pieces between single spaces, remembering the ids of each piece.
 
     The tokenizer splits text before a space that stands between two other
     characters, so a text's ids are those of its pieces one after the other. Texts
@@ -138,7 +140,9 @@ class PieceEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.marks = {m: self._ids(m) for m in MARKS}
 
     def packed(self, ids: list[int]) -> bytes:
         return np.array(ids, f"<u{self.width}").tobytes()
@@ -151,7 +155,15 @@ class PieceEncoder:
             return None
         if len(self.known) >= CACHE_PIECES:
             self.known.clear()
-        ids = self.known[piece] = self._ids(" " + piece)
+        if piece.isascii() and piece.isalpha():
+            # A word of ASCII letters goes to the model as it is, with its space in the vocabulary's spelling.
+            ids = self.packed([t.id for t in self.model.tokenize("\u0120" + piece)])
+        elif piece[-1] in MARKS and piece[-2:-1].isalnum():
+            # A mark after a letter or digit is a token of its own.
+            ids = (self.known.get(piece[:-1]) or self._piece(piece[:-1])) + self.marks[piece[-1]]
+        else:
+            ids = self._ids(" " + piece)
+        self.known[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
