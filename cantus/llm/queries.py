@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cantus.llm import archives, contamination, mixing, near_duplicates, private_data, quality, repeated_lines, suffix_tree, token_files
+from cantus.llm import archives, contamination, mixing, near_duplicates, private_data, quality, repeated_bytes, repeated_lines, suffix_tree, token_files
 from cantus.sources.tables import table_path
 
 
@@ -93,3 +93,8 @@ def suffix_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each text is to a suffix tree grown from six sevenths of them, next to single word frequencies."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     return suffix_tree.score_texts(_table(spark, folder, "documents"), held_out)
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every text without the 50-byte strings that earlier documents have."""
+    return repeated_bytes.byte_report(repeated_bytes.remove_repeated_bytes(_table(spark, folder, "documents")))
