@@ -19,12 +19,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cantus.operators.common import bounded_broadcast, materialize
 from cantus.session import run_dir
 
 # Shorter payloads are stored each time.
 REVISIT_BYTES = 100
 SEGMENT_BYTES = 32 << 10
 CHUNK_BYTES = 8 << 10
+# Repeated payloads whose digests are broadcast at most.
+BROADCAST_DIGESTS = 200_000
 # Records per file, so that a file fits in a task's memory.
 FILE_RECORDS = 2000
 END = "\r\n\r\n"
@@ -140,8 +143,8 @@ def write_archives(
         pages[id_col].cast("long").alias("id"), pages[url_col].cast("string").alias("url"), html.cast("binary").alias("payload"),
         F.sha2(html, 256).alias("digest"), F.octet_length(html).alias("size"),
     )
-    # Only payloads that occur more than once are looked up, by a table far smaller than the pages.
-    shared = (
+    # Only payloads that occur more than once are looked up. While they are few, the pages stay where they are.
+    shared = materialize(
         rows.filter(F.col("size") >= REVISIT_BYTES).groupBy("digest")
         .agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1 and first is not null").select("digest", "first")
     )
@@ -153,7 +156,7 @@ def write_archives(
                 page_id, refers_to = (None if pd.isna(x) else int(x) for x in (page.id, page.first))
                 yield pd.DataFrame({"record": list(page_records(page_id, page.url, page.payload, page.digest, refers_to, segment_bytes))})
 
-    marked = rows.join(shared, "digest", "left").select(
+    marked = rows.join(bounded_broadcast(shared, BROADCAST_DIGESTS), "digest", "left").select(
         F.col("id").cast("string").alias("id"), "url", "payload", "digest", first.cast("string").alias("first"),
     )
     records = marked.mapInPandas(write, "record binary").select(F.col("record").cast("string"))
