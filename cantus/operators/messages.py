@@ -9,19 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cantus.operators.common import bounded_broadcast
+
 # Continental US box of the live feed: west, south, east, north.
 US_BOX = (-125.00, 24.94, -66.93, 49.59)
 # Length of one arrival batch.
 BATCH_SECONDS = 240
-# Most themes routed in one pass; every message is tested against each needle.
-MAX_THEMES = 10_000
-
-# Top-level fields read from a status object. Each is a VARIANT so that a field
-# of an unexpected JSON type never spoils the others; only JSON syntax errors
-# land in the corrupt-record column.
-STATUS_SCHEMA = (
-    "text VARIANT, id VARIANT, user VARIANT, created_at VARIANT, coordinates VARIANT, _corrupt STRING"
-)
+# Follows the value in an array that both are parsed in. It is the second element
+# only if the value is one whole JSON document with nothing after it.
+END_MARK = "end of record"
 # Creation time after the weekday: "Mar 02 13:08:45 +0000 2026".
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
@@ -34,24 +30,21 @@ def extract_text(records: DataFrame, value: str = "value", keep: tuple[str, ...]
     user_id, created_at, lon, lat and text; each of the decoded fields is null
     when absent, null or of the wrong type.
     """
-    parsed = records.select(
-        *keep,
-        F.from_json(F.col(value).cast("string"), STATUS_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}).alias("j"),
-    )
+    both = F.concat(F.lit("["), F.col(value).cast("string"), F.lit(f',"{END_MARK}"]'))
+    parsed = records.select(*keep, F.try_parse_json(both).alias("j"))
     messages = parsed.filter(
-        F.col("j").isNotNull()
-        & F.col("j._corrupt").isNull()
-        & (F.expr("schema_of_variant(j.text)") == F.lit("STRING"))
+        (F.expr("try_variant_get(j, '$[1]', 'string')") == F.lit(END_MARK))
+        & (F.expr("schema_of_variant(try_variant_get(j, '$[0].text', 'variant'))") == F.lit("STRING"))
     )
-    created = F.expr("try_variant_get(j.created_at, '$', 'string')")
+    created = F.expr("try_variant_get(j, '$[0].created_at', 'string')")
     return messages.select(
         *keep,
-        F.expr("try_variant_get(j.id, '$', 'bigint')").alias("msg_id"),
-        F.expr("try_variant_get(j.user, '$.id', 'bigint')").alias("user_id"),
+        F.expr("try_variant_get(j, '$[0].id', 'bigint')").alias("msg_id"),
+        F.expr("try_variant_get(j, '$[0].user.id', 'bigint')").alias("user_id"),
         F.try_to_timestamp(F.regexp_replace(created, r"^\S+\s+", ""), F.lit(CREATED_AT_FORMAT)).alias("created_at"),
-        F.expr("try_variant_get(j.coordinates, '$.coordinates[0]', 'double')").alias("lon"),
-        F.expr("try_variant_get(j.coordinates, '$.coordinates[1]', 'double')").alias("lat"),
-        F.expr("variant_get(j.text, '$', 'string')").alias("text"),
+        F.expr("try_variant_get(j, '$[0].coordinates.coordinates[0]', 'double')").alias("lon"),
+        F.expr("try_variant_get(j, '$[0].coordinates.coordinates[1]', 'double')").alias("lat"),
+        F.expr("variant_get(j, '$[0].text', 'string')").alias("text"),
     )
 
 
@@ -67,13 +60,10 @@ def route_themes(messages: DataFrame, themes: DataFrame, text: str = "text") ->
     """One row per message and theme whose needle is a substring of the raw text.
 
     Matching is literal and case-sensitive; the empty needle (theme ``all``)
-    takes every message. The theme table is tiny and broadcast; the match is a
-    per-row ``contains`` against each needle.
+    takes every message. The match is a per-row ``contains``
+    against each needle; the theme table is broadcast while it is small.
     """
-    needles = themes.select("theme", "needle")
-    if needles.limit(MAX_THEMES + 1).count() > MAX_THEMES:
-        raise ValueError(f"more than {MAX_THEMES} themes")
-    needles = F.broadcast(needles)
+    needles = bounded_broadcast(themes.select("theme", "needle"))
     return messages.join(needles, F.col(text).contains(F.col("needle"))).drop("needle")
 
 

@@ -78,7 +78,7 @@ def _dot(q: DataFrame, p: DataFrame, n_queries: int, n_items: int, broadcast_row
     floor_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_q_rows = q.limit(broadcast_rows + 1).count()
     if n_q_rows <= broadcast_rows:
-        parts = item_blocks or min(4096, max(floor_parts, math.ceil(n_items * n_queries / GROUPS_PER_TASK)))
+        parts = item_blocks or max(floor_parts, math.ceil(n_items * n_queries / GROUPS_PER_TASK))
         pairs = p.repartition(parts, "item_id").join(F.broadcast(q), "term_id")
         return pairs.groupBy("_qid", "item_id").agg(
             F.least(F.sum(F.col("qw") * F.col("dw")), F.lit(1.0)).alias("score")
@@ -89,7 +89,7 @@ def _dot(q: DataFrame, p: DataFrame, n_queries: int, n_items: int, broadcast_row
         # One broadcast join per query chunk, all against the same item-partitioned postings
         # (Spark reuses that one exchange); each chunk's sum stays local to its item partition.
         per_chunk = math.ceil(n_queries / chunks)
-        parts = item_blocks or min(4096, max(floor_parts, math.ceil(n_items * per_chunk / GROUPS_PER_TASK)))
+        parts = item_blocks or max(floor_parts, math.ceil(n_items * per_chunk / GROUPS_PER_TASK))
         by_item = p.repartition(parts, "item_id")
         pieces = [
             by_item.join(F.broadcast(q.filter(F.pmod(F.col("_qid"), F.lit(chunks)) == c)), "term_id")
@@ -163,7 +163,8 @@ def top_scores(query: DataFrame, postings: DataFrame, k: int = 10, keys: Sequenc
     scores = _dot(q, p, n_queries, n_items, broadcast_rows, None).filter(F.col("score") > 0)
     if bounds is not None:
         scores = scores.join(bounded_broadcast(bounds), "_qid", "left").filter(
-            F.col("_floor").isNull() | (rounded >= F.col("_floor"))
+            # Two sums of one score may round to neighbouring values.
+            F.col("_floor").isNull() | (rounded >= F.col("_floor") - 1.5 * 10**-RANK_DIGITS)
         )
     ranked = rank_within(scores, ["_qid"], "score", k, "item_id" if strict else None)
     return ranked.join(bounded_broadcast(groups), "_qid").select(*keys, "item_id", "score", "rank")

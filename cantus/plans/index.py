@@ -80,6 +80,29 @@ def build_from_tables(tables, idf: DataFrame | None = None) -> CatalogBuild:
                         tables.track_lines, tables.excluded_ids, idf)
 
 
+@dataclass
+class CatalogFiles:
+    """Paths of the catalog's text files. The header is the first bag-of-words file's line that starts with %."""
+
+    test: str
+    train: str
+    stems: str
+    tracks: str
+    stopwords: str
+    excluded: str
+    idf: str | None = None
+
+
+def build_from_files(spark: SparkSession, files: CatalogFiles) -> CatalogBuild:
+    """The index build from text files; a track in both bag-of-words files keeps its train vector."""
+    return CatalogBuild(
+        src.header_from_text(spark, files.test), src.stem_lines_from_text(spark, files.stems),
+        src.word_lines_from_text(spark, files.stopwords, "word"), src.bow_rows_from_files(spark, files.test, files.train),
+        src.track_lines_from_text(spark, files.tracks), src.word_lines_from_text(spark, files.excluded, "track_id"),
+        src.read_idf(spark, files.idf) if files.idf else None,
+    )
+
+
 def save_index(index: Index, path: str) -> None:
     """Write the index as three Parquet tables under ``path``, replacing an earlier one.
 
@@ -108,11 +131,3 @@ def load_index(spark: SparkSession, path: str, partitions: int | None = None) ->
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return Index(vocabulary, postings.repartition(n, "item_id"), items)
 
-
-def postings_by_item(postings: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Postings hash-partitioned by item_id (for repeated scoring)."""
-    n = partitions or int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return postings.repartition(n, "item_id")
-
-
-__all__ = ["Index", "CatalogBuild", "build_from_tables", "save_index", "load_index", "postings_by_item"]

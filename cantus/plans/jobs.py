@@ -8,18 +8,18 @@ checkpoint folder of the session and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cantus.operators import catalog as cat
 from cantus.operators import clusters as cl
 from cantus.operators import messages as msg
 from cantus.operators import personalize as per
-from cantus.operators import search
+from cantus.operators import search, themes
 from cantus.operators import tokens as tok
 from cantus.operators import vocabulary as voc
 from cantus.operators import weights as wt
-from cantus.operators.common import materialize
+from cantus.operators.common import bounded_broadcast, materialize
 from cantus.plans import index as idx
 from cantus.plans import suggest as sug
 from cantus.plans.report import theme_report as report_theme
@@ -287,12 +287,18 @@ def _suggest(spark: SparkSession, folder: str, index: idx.Index | None = None, *
 
 def cosine_scores(spark: SparkSession, folder: str, include_zero: bool = False) -> DataFrame:
     index = _index(spark, folder)
-    result = _suggest(spark, folder, index)
-    return search.cosine_scores(result.query, index.postings, include_zero=include_zero)
+    query = materialize(_query(spark, folder, index.vocabulary))
+    return search.cosine_scores(query, index.postings, include_zero=include_zero)
+
+
+def _query(spark: SparkSession, folder: str, vocabulary: DataFrame) -> DataFrame:
+    """The query vector of each arrival batch and theme; reads no catalog items."""
+    return wt.query_vectors(sug.batch_term_counts(_records(spark, folder), Tables(spark, folder).theme_words, vocabulary))
 
 
 def top_terms(spark: SparkSession, folder: str) -> DataFrame:
-    return _suggest(spark, folder).top_terms
+    vocabulary = _vocabulary(spark, folder)
+    return search.top_terms(_query(spark, folder, vocabulary), vocabulary)
 
 
 def top_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,8 +307,8 @@ def top_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_items_strict(spark: SparkSession, folder: str, k: int = search.TOP_K) -> DataFrame:
     index = _index(spark, folder)
-    result = _suggest(spark, folder, index)
-    best = search.top_scores(result.query, index.postings, k, strict=True)
+    query = materialize(_query(spark, folder, index.vocabulary))
+    best = search.top_scores(query, index.postings, k, strict=True)
     return search.top_items(best, index.items, k, ranked=True)
 
 
@@ -315,39 +321,53 @@ def bbox_suggest(spark: SparkSession, folder: str) -> DataFrame:
     return _suggest(spark, folder, message_filter=msg.filter_bbox).top_items
 
 
-def _sinks(spark: SparkSession, folder: str) -> tuple[str, str]:
-    """Apply every batch's results to the two sinks in batch order; return their paths.
+def _item_sink(spark: SparkSession, folder: str) -> str:
+    """Store what is left when every batch's items are applied in order: each theme's latest batch with items."""
+    path = f"{run_dir(spark, 'sinks')}/top_items"
+    sinks.sink_top_items(search.latest_rows(top_items(spark, folder)), path)
+    return path
 
-    Applying batches in order leaves, per theme, the items of its latest batch
-    with items, and the terms of the latest batch holding any record. Each
-    sink is written with exactly those rows (the net effect of all the
-    per-batch writes), and written twice to show that a replay changes nothing.
-    """
-    result = _suggest(spark, folder)
-    out = run_dir(spark, "sinks")
-    items_path, terms_path = f"{out}/top_items", f"{out}/top_terms"
-    latest_items = search.latest_rows(result.top_items)
+
+def _term_sink(spark: SparkSession, folder: str) -> str:
+    """Store the terms of the latest batch that holds any record."""
+    path = f"{run_dir(spark, 'sinks')}/top_terms"
     last_batch = _records(spark, folder).agg(F.max(msg.arrival_batch("arrived_at")).alias("batch"))
-    latest_terms = result.top_terms.join(last_batch, "batch", "left_semi")
-    for _ in range(2):
-        sinks.sink_top_items(latest_items, items_path)
-        sinks.sink_top_terms(latest_terms, terms_path)
-    return items_path, terms_path
+    sinks.sink_top_terms(top_terms(spark, folder).join(last_batch, "batch", "left_semi"), path)
+    return path
 
 
 def sink_top_items(spark: SparkSession, folder: str) -> DataFrame:
-    return sinks.read_top_items(spark, _sinks(spark, folder)[0])
+    return sinks.read_top_items(spark, _item_sink(spark, folder))
 
 
 def sink_top_terms(spark: SparkSession, folder: str) -> DataFrame:
-    return sinks.read_top_terms(spark, _sinks(spark, folder)[1])
+    return sinks.read_top_terms(spark, _term_sink(spark, folder))
 
 
 def theme_report(spark: SparkSession, folder: str, name: str = "all") -> DataFrame:
-    items_path, terms_path = _sinks(spark, folder)
+    items_path, terms_path = _item_sink(spark, folder), _term_sink(spark, folder)
     return report_theme(spark, items_path, terms_path, Tables(spark, folder).theme_words, name)
 
 
+def trending_terms_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every term's weight by batch and theme, next to its weight in the theme's batch before."""
+    vocabulary = _vocabulary(spark, folder)
+    weights = materialize(_query(spark, folder, vocabulary).select("batch", "theme", "term_id", "term", "weight"))
+    batches = weights.select("theme", "batch").distinct()
+    before = batches.withColumn("previous", F.lag("batch").over(Window.partitionBy("theme").orderBy("batch")))
+    earlier = weights.select("theme", F.col("batch").alias("previous"), "term_id", F.col("weight").alias("earlier"))
+    known = weights.join(bounded_broadcast(before), ["theme", "batch"]).join(earlier, ["theme", "previous", "term_id"], "left")
+    return known.join(bounded_broadcast(vocabulary.select("term_id", "display")), "term_id").select(
+        "batch", "theme", "term_id", "term", "display", "weight",
+        F.when(F.col("previous").isNotNull(), F.coalesce("earlier", F.lit(0.0))).alias("previous_weight"),
+    )
+
+
+def theme_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """How many messages, and batches, each vocabulary word would select as a theme's needle."""
+    return themes.theme_candidates(_messages(spark, folder), _vocabulary(spark, folder))
+
+
 # ----- archive statistics ---------------------------------------------------------------------
 
 
@@ -366,15 +386,15 @@ def block_frequency(spark: SparkSession, folder: str, size: int = BLOCK_LINES) -
     return _block_frequency(spark, folder, _vocabulary(spark, folder), size)
 
 
-def query_idf_weights(spark: SparkSession, folder: str) -> DataFrame:
+def query_idf_weights(spark: SparkSession, folder: str, size: int = BLOCK_LINES) -> DataFrame:
     vocabulary = _vocabulary(spark, folder)
     counts = sug.batch_term_counts(_records(spark, folder), Tables(spark, folder).theme_words, vocabulary)
-    return wt.query_idf_weights(wt.query_vectors(counts), _block_frequency(spark, folder, vocabulary))
+    return wt.query_idf_weights(wt.query_vectors(counts), _block_frequency(spark, folder, vocabulary, size))
 
 
-def suggest_query_idf(spark: SparkSession, folder: str) -> DataFrame:
+def suggest_query_idf(spark: SparkSession, folder: str, size: int = BLOCK_LINES) -> DataFrame:
     index = _index(spark, folder)
-    blocks = _block_frequency(spark, folder, index.vocabulary)
+    blocks = _block_frequency(spark, folder, index.vocabulary, size)
     result = sug.suggest(_records(spark, folder), index, Tables(spark, folder).theme_words,
                          reweight=lambda q: wt.query_idf_weights(q, blocks))
     return result.top_items
@@ -478,7 +498,7 @@ def blended_scores(spark: SparkSession, folder: str, alpha: float = per.ALPHA, k
                                    batch=F.lit(0).cast("timestamp"))
     themes = materialize(wt.query_vectors(counts))
     theme_scores = search.cosine_scores(themes, index.postings).select("theme", "item_id", "score")
-    return per.blended_scores(profiles.select("user_id"), user_scores, theme_scores, alpha, k)
+    return per.blended_scores(profiles.select("user_id"), themes.select("theme"), user_scores, theme_scores, alpha, k)
 
 
 def catalog_clusters(spark: SparkSession, folder: str, k: int = cl.CLUSTERS, rounds: int = cl.ROUNDS) -> DataFrame:

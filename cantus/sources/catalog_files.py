@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 # Line breaks removed from word-list lines and titles.
 LINE_BREAKS = r"[\r\n]"
 # One catalog count: 1-based header position, colon, count.
-PAIR_PATTERN = r"^[0-9]+:[0-9]+$"
+PAIR_PATTERN = r"^[0-9]+:[0-9]+\z"
 # Field separator of the metadata and stem mapping files.
 SEP = "<SEP>"
 
 
 def _lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files with an increasing (not dense) position in file order."""
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
     )
 
@@ -44,7 +44,7 @@ def read_excluded_ids(excluded_lines: DataFrame) -> DataFrame:
 
 
 def word_lines_from_text(spark: SparkSession, path: str, col: str) -> DataFrame:
-    return spark.read.text(path).select(F.col("value").alias(col))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias(col))
 
 
 # ----- stem mapping -------------------------------------------------------------------------
@@ -61,7 +61,7 @@ def stem_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     """``stem<SEP>word`` lines as (line_no, stem, word); lines without a separator are skipped."""
     lines = _lines_in_order(spark, path)
     pattern = r"^([^<]+)<SEP>(.+)$"
-    return lines.filter(F.col("line").rlike(pattern)).select(
+    return lines.filter(F.col("line").rlike(pattern) & ~F.col("line").startswith("#")).select(
         "line_no",
         F.regexp_extract("line", pattern, 1).alias("stem"),
         F.regexp_replace(F.regexp_extract("line", pattern, 2), LINE_BREAKS, "").alias("word"),
@@ -96,7 +96,7 @@ def track_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     """``track<SEP>song<SEP>artist<SEP>title`` lines; lines with fewer fields are skipped."""
     parts = F.split(F.col("value"), SEP, 4)
     return (
-        spark.read.text(path)
+        spark.read.text(path, lineSep="\n")
         .select(parts.alias("p"))
         .filter(F.size("p") == 4)
         .select(
@@ -118,7 +118,7 @@ def read_bow_header(header: DataFrame) -> DataFrame:
 
 def header_from_text(spark: SparkSession, path: str) -> DataFrame:
     """The ``%term,term,...`` line of a bag-of-words file as (orig_id, term)."""
-    line = spark.read.text(path).filter(F.col("value").startswith("%"))
+    line = spark.read.text(path, lineSep="\n").filter(F.col("value").startswith("%"))
     terms = F.split(F.regexp_replace(F.expr("substring(value, 2)"), LINE_BREAKS, ""), ",")
     return line.select(F.posexplode(terms).alias("pos", "term")).select(
         (F.col("pos") + 1).cast("int").alias("orig_id"), "term"
@@ -138,6 +138,12 @@ def bow_rows_from_text(spark: SparkSession, path: str, split: str) -> DataFrame:
     )
 
 
+def bow_rows_from_files(spark: SparkSession, test: str, train: str) -> DataFrame:
+    """Item lines of both bag-of-words files, those of the later file numbered after the others."""
+    first, later = bow_rows_from_text(spark, test, "test"), bow_rows_from_text(spark, train, "train")
+    return first.unionByName(later.withColumn("line_no", F.col("line_no") + F.lit(1 << 62)))
+
+
 def parse_pairs(lines: DataFrame, keys: list[str]) -> DataFrame:
     """Explode ``pairs`` into (``*keys``, orig_id, tf), adding up repeated positions.
 

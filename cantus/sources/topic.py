@@ -19,7 +19,7 @@ from cantus.sources.tables import SCHEMAS
 # Columns every record table carries after normalisation.
 RECORD_COLUMNS = ("record_id", "kafka_partition", "kafka_offset", "arrived_at", "value")
 # Trailing carriage return of a line read from a CRLF file.
-TRAILING_CR = "\r$"
+TRAILING_CR = r"\r\z"
 
 
 @dataclass
@@ -31,9 +31,12 @@ class KafkaTopic:
 
 
 def normalise_kafka(raw: DataFrame) -> DataFrame:
-    """Kafka source rows → (record_id, kafka_partition, kafka_offset, arrived_at, value)."""
+    """Kafka source rows → (record_id, kafka_partition, kafka_offset, arrived_at, value).
+
+    A record's id holds its partition above the 48 bits of its offset.
+    """
     return raw.select(
-        F.lit(None).cast("long").alias("record_id"),
+        (F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset")).alias("record_id"),
         F.col("partition").cast("int").alias("kafka_partition"),
         F.col("offset").cast("long").alias("kafka_offset"),
         F.col("timestamp").alias("arrived_at"),
@@ -109,15 +112,25 @@ def archive_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
     return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(path)
 
 
+def _next_offset(spark: SparkSession, path: str) -> int:
+    """The offset after the last one of a recorded topic, 0 for a new one."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return 0
+    last = spark.read.schema(SCHEMAS["feed_records"]).parquet(path).agg(F.max("kafka_offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def publish_messages(archive: DataFrame, target: KafkaTopic | str, topic: str = "msgs.geo",
                      loops: int = 1, start: str = "2026-01-01 00:00:00", pace_seconds: float = 0.0) -> DataFrame:
     """Replay ``archive`` (seq, value) into the topic ``loops`` times, skipping empty lines.
 
     Records carry no key. ``seq`` is the 0-based send order over all passes;
-    within a pass file order is kept: each task sends one contiguous range of
-    the file. For a recorded topic, records are written as Parquet with
-    offsets equal to ``seq`` and a broker time ``pace_seconds`` apart. Returns
-    the records sent (seq, value).
+    within a pass each task sends one contiguous range of the file in order.
+    Tasks run side by side, so only the records of one task keep their order in
+    Kafka. A recorded topic gets Parquet files with a broker time
+    ``pace_seconds`` apart and offsets in ``seq`` order, which go on from those
+    that it has. Returns the records sent (seq, value).
     """
     nonempty = archive.filter(F.length("value") > 0)
     numbered = dense_index(nonempty.select(F.col("seq").alias("line"), "value"), "line", "pos")
@@ -125,7 +138,7 @@ def publish_messages(archive: DataFrame, target: KafkaTopic | str, topic: str =
     passes = numbered.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(loops - 1))))
     sent = passes.select(
         (F.col("pass") * F.lit(n) + F.col("pos")).cast("long").alias("seq"), "value"
-    ).repartitionByRange("seq")
+    ).repartitionByRange("seq").sortWithinPartitions("seq")
     if isinstance(target, KafkaTopic):
         (
             sent.select(F.col("value").cast("binary").alias("value"))
@@ -135,14 +148,15 @@ def publish_messages(archive: DataFrame, target: KafkaTopic | str, topic: str =
             .save()
         )
         return sent
+    position = F.col("seq") + F.lit(_next_offset(archive.sparkSession, target))
     base = F.unix_micros(F.to_timestamp(F.lit(start)))
     step = F.lit(int(pace_seconds * 1_000_000))
     records = sent.select(
-        F.col("seq").alias("record_id"),
+        position.alias("record_id"),
         F.lit(topic).alias("topic"),
         F.lit(0).alias("kafka_partition"),
-        F.col("seq").alias("kafka_offset"),
-        F.timestamp_micros(base + F.col("seq") * step).alias("arrived_at"),
+        position.alias("kafka_offset"),
+        F.timestamp_micros(base + position * step).alias("arrived_at"),
         F.lit(None).cast("binary").alias("key"),
         "value",
     )
