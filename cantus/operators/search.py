@@ -17,6 +17,9 @@ Two physical shapes, chosen from the checked size of the query side:
   Neither the partial products nor a frequent term's postings are ever
   shuffled by term.
 
+Ranking many queries needs no score of most pairs. Blocks of items and chunks of
+queries then meet as dense matrices, and only each block's best leave the task.
+
 Ranking keeps ties with ``rank()`` on scores rounded to 6 places; Spark plans
 ``rank() <= k`` as a partial per-partition limit before the shuffle
 (``WindowGroupLimit``), so only about k rows per group and partition move.
@@ -28,6 +31,8 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,10 +47,11 @@ TOP_K = 10
 
 # Most (query, item) sums held by one aggregation task; sets the item partition count.
 GROUPS_PER_TASK = 2_000_000
-# Items are sampled 1 in this many to bound each query's k-th best score.
-SAMPLE_BUCKETS = 16
-# Query-item pairs below which one exact pass is cheaper than sampling first.
-SAMPLE_MIN_PAIRS = 20_000_000
+# Query-item pairs above which queries are ranked by blocks of dense vectors.
+MATRIX_MIN_PAIRS = 5_000_000
+# Values in a dense block of item vectors, and query vectors multiplied with it at once.
+MATRIX_CELLS = 12_000_000
+MATRIX_ROWS = 256
 # Most query chunks scored as separate broadcast joins; beyond it, replicated (item block x chunk) cells.
 MAX_BROADCAST_CHUNKS = 64
 # Spare room per chunk, as query sizes vary between chunks.
@@ -133,39 +139,59 @@ def cosine_scores(query: DataFrame, postings: DataFrame, keys: Sequence[str] = Q
     )
 
 
+def _best_by_blocks(q: DataFrame, p: DataFrame, n_queries: int, n_items: int, k: int) -> DataFrame:
+    """(_qid, item_id, score) with every query's ``k`` best items of each item block, ties included.
+
+    A block of items and a chunk of queries meet in one task as two dense
+    matrices, whose product holds their scores. Only the best leave the task.
+    """
+    n_terms = (p.agg(F.max("term_id")).first()[0] or 0) + 1
+    side = max(100, MATRIX_CELLS // n_terms)
+    blocks, chunks = math.ceil(n_items / side), math.ceil(n_queries / side)
+    cell = ["_b", "_c"]
+    items = p.withColumn("_b", F.pmod(F.xxhash64("item_id"), F.lit(blocks))).withColumn("_c", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    # Both sides may stem from one vocabulary table: a name of its own keeps their terms apart.
+    queries = q.select("_qid", F.col("term_id").alias("term"), "qw").withColumn("_c", F.pmod(F.xxhash64("_qid"), F.lit(chunks))).withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    def best(items: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        item, item_ids = pd.factorize(items["item_id"])
+        query, query_ids = pd.factorize(queries["_qid"], sort=True)
+        known = (queries["term"] < n_terms).to_numpy()
+        order = np.argsort(query[known], kind="stable")
+        query, term, weight = (x[known][order] for x in (query, queries["term"].to_numpy(), queries["qw"].to_numpy()))
+        matrix = np.zeros((n_terms, len(item_ids)))
+        matrix[items["term_id"], item] = items["dw"]
+        out = []
+        for first in range(0, len(query_ids), MATRIX_ROWS):
+            rows = slice(*np.searchsorted(query, [first, first + MATRIX_ROWS]))
+            vectors = np.zeros((min(MATRIX_ROWS, len(query_ids) - first), n_terms))
+            vectors[query[rows] - first, term[rows]] = weight[rows]
+            scores = np.minimum(vectors @ matrix, 1.0)
+            least = np.zeros((len(scores), 1))
+            if scores.shape[1] > k:
+                # Scores that may round to that of the k-th best stay.
+                least = np.partition(scores, -k, axis=1)[:, -k, None] - 1.5 * 10**-RANK_DIGITS
+            row, column = np.nonzero((scores > 0) & (scores >= least))
+            out.append(pd.DataFrame({"_qid": query_ids[first + row], "item_id": item_ids[column], "score": scores[row, column]}))
+        return pd.concat(out) if out else pd.DataFrame({"_qid": [], "item_id": [], "score": []})
+
+    return items.groupBy(*cell).cogroup(queries.groupBy(*cell)).applyInPandas(best, "_qid long, item_id string, score double")
+
+
 def top_scores(query: DataFrame, postings: DataFrame, k: int = 10, keys: Sequence[str] = QUERY_KEYS,
-               strict: bool = False, broadcast_rows: int = BROADCAST_ROWS,
-               sample_buckets: int = SAMPLE_BUCKETS) -> DataFrame:
+               strict: bool = False, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """(``*keys``, item_id, score, rank): the ranked best items of every query, exactly.
 
-    First the items of one hash bucket in ``sample_buckets`` are scored and
-    ranked; when a query has at least ``k`` ranked sample items, its k-th best
-    sample score (rounded) is a lower bound of its k-th best overall score.
-    The full scores are then cut at that bound before the ranking sort, which
-    so sees a few hundred candidates per query instead of every scored item.
+    Few queries are scored by a join; many by blocks of dense vectors, which
+    gives the same rows without storing a score for each pair.
     """
     groups, q, p = _scoring_inputs(query, postings, keys)
     n_items = p.select("item_id").distinct().count()
     n_queries = groups.count()
-    rounded = F.round(F.col("score"), RANK_DIGITS)
-    bounds = None
-    if sample_buckets > 1 and n_items >= sample_buckets * k and n_items * n_queries >= SAMPLE_MIN_PAIRS:
-        # xxhash64, not the hash that partitions by item, so the sample spreads over all tasks
-        sample = p.filter(F.pmod(F.xxhash64("item_id"), F.lit(sample_buckets)) == 0)
-        sampled = _dot(q, sample, n_queries, n_items // sample_buckets, broadcast_rows, None)
-        ranked = rank_within(sampled.filter(F.col("score") > 0), ["_qid"], "score", k)
-        bounds = materialize(
-            ranked.groupBy("_qid")
-            .agg(F.count(F.lit(1)).alias("_n"), F.min(rounded).alias("_floor"))
-            .filter(F.col("_n") >= k)
-            .select("_qid", "_floor")
-        )
-    scores = _dot(q, p, n_queries, n_items, broadcast_rows, None).filter(F.col("score") > 0)
-    if bounds is not None:
-        scores = scores.join(bounded_broadcast(bounds), "_qid", "left").filter(
-            # Two sums of one score may round to neighbouring values.
-            F.col("_floor").isNull() | (rounded >= F.col("_floor") - 1.5 * 10**-RANK_DIGITS)
-        )
+    if n_items * n_queries > MATRIX_MIN_PAIRS:
+        scores = _best_by_blocks(q, p, n_queries, n_items, k)
+    else:
+        scores = _dot(q, p, n_queries, n_items, broadcast_rows, None).filter(F.col("score") > 0)
     ranked = rank_within(scores, ["_qid"], "score", k, "item_id" if strict else None)
     return ranked.join(bounded_broadcast(groups), "_qid").select(*keys, "item_id", "score", "rank")
 

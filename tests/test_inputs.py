@@ -63,15 +63,16 @@ def test_theme_without_scored_items_ranks_own_items(spark):
     assert [tuple(r) for r in blended_scores(users, themes, own, none).collect()] == [(1, "quiet", 1, "T", 0.4)]
 
 
-def test_sampled_ranking_keeps_ties(spark, monkeypatch):
-    """The bound from a sample of items must not change the ranked rows, ties at rank k included."""
+def test_ranking_by_blocks_keeps_ties(spark, monkeypatch):
+    """Dense blocks must give the rows of the join, ties at rank k included."""
     from cantus.operators import search
 
     postings = spark.range(400).selectExpr("concat('T', id) item_id", "cast(id % 7 as int) term_id", "1.0D weight", "double(1 + id % 5) norm")
     query = spark.sql("select 'b' batch, 'all' theme, cast(id as int) term_id, double(1 + id) weight, 9.0D norm from range(7)")
-    rows = lambda: sorted(tuple(r) for r in top_scores(query, postings, 5).collect())
+    rows = lambda: sorted((r.item_id, r.rank, round(r.score, 9)) for r in top_scores(query, postings, 5).collect())
     whole = rows()
-    monkeypatch.setattr(search, "SAMPLE_MIN_PAIRS", 0)
+    monkeypatch.setattr(search, "MATRIX_MIN_PAIRS", 0)
+    monkeypatch.setattr(search, "MATRIX_CELLS", 700)
     assert rows() == whole and len(whole) > 5
 
 
