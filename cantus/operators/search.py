@@ -172,8 +172,9 @@ def _best_by_blocks(q: DataFrame, p: DataFrame, n_queries: int, n_items: int, k:
                 # Scores that may round to that of the k-th best stay.
                 least = np.partition(scores, -k, axis=1)[:, -k, None] - 1.5 * 10**-RANK_DIGITS
             row, column = np.nonzero((scores > 0) & (scores >= least))
-            out.append(pd.DataFrame({"_qid": query_ids[first + row], "item_id": item_ids[column], "score": scores[row, column]}))
-        return pd.concat(out) if out else pd.DataFrame({"_qid": [], "item_id": [], "score": []})
+            out.append((query_ids[first + row], column, scores[row, column]))
+        qid, column, score = (np.concatenate(x) for x in zip(*out, strict=True)) if out else ([], [], [])
+        return pd.DataFrame({"_qid": qid, "item_id": np.asarray(item_ids, object)[np.asarray(column, int)], "score": score})
 
     return items.groupBy(*cell).cogroup(queries.groupBy(*cell)).applyInPandas(best, "_qid long, item_id string, score double")
 
