@@ -149,9 +149,10 @@ def _best_by_blocks(q: DataFrame, p: DataFrame, n_queries: int, n_items: int, k:
     side = max(100, MATRIX_CELLS // n_terms)
     blocks, chunks = math.ceil(n_items / side), math.ceil(n_queries / side)
     cell = ["_b", "_c"]
-    items = p.withColumn("_b", F.pmod(F.xxhash64("item_id"), F.lit(blocks))).withColumn("_c", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    # All four are integers of one type: rows of a cell meet only if their keys hash alike.
+    items = p.withColumn("_b", F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int")).withColumn("_c", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
     # Both sides may stem from one vocabulary table: a name of its own keeps their terms apart.
-    queries = q.select("_qid", F.col("term_id").alias("term"), "qw").withColumn("_c", F.pmod(F.xxhash64("_qid"), F.lit(chunks))).withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    queries = q.select("_qid", F.col("term_id").alias("term"), "qw").withColumn("_c", F.pmod(F.xxhash64("_qid"), F.lit(chunks)).cast("int")).withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def best(items: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         item, item_ids = pd.factorize(items["item_id"])

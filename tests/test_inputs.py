@@ -68,12 +68,15 @@ def test_ranking_by_blocks_keeps_ties(spark, monkeypatch):
     from cantus.operators import search
 
     postings = spark.range(400).selectExpr("concat('T', id) item_id", "cast(id % 7 as int) term_id", "1.0D weight", "double(1 + id % 5) norm")
-    query = spark.sql("select 'b' batch, 'all' theme, cast(id as int) term_id, double(1 + id) weight, 9.0D norm from range(7)")
-    rows = lambda: sorted((r.item_id, r.rank, round(r.score, 9)) for r in top_scores(query, postings, 5).collect())
+    query = spark.sql("""
+        select 'b' batch, string(q.id) theme, cast(t.id as int) term_id, double(1 + (t.id + q.id) % 9) weight, 9.0D norm
+        from range(350) q, range(7) t where (t.id + q.id) % 3 > 0
+    """)
+    rows = lambda: sorted((r.theme, r.item_id, r.rank, round(r.score, 9)) for r in top_scores(query, postings, 5).collect())
     whole = rows()
     monkeypatch.setattr(search, "MATRIX_MIN_PAIRS", 0)
     monkeypatch.setattr(search, "MATRIX_CELLS", 700)
-    assert rows() == whole and len(whole) > 5
+    assert rows() == whole and len(whole) > 5 * 350
 
 
 @pytest.mark.parametrize("size", ["sf0.001"])
