@@ -156,7 +156,8 @@ def find_private(
     padded = F.concat(F.lit(" "), F.lower(text), F.lit(" "))
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(padded, F.lit(WORD), F.lit(0)))).alias("word"))
     asked = pairs.select("word").distinct()
-    df_word = words.join(bounded_broadcast(asked, checked=pairs), "word").groupBy("word").agg(F.count("*").alias("df_word"))
+    # Counted before they are looked up: what is joined then grows with the vocabulary, not with the text.
+    df_word = words.groupBy("word").agg(F.count("*").alias("df_word")).join(bounded_broadcast(asked, checked=pairs), "word")
     total = F.lit(found.count())
     tells = F.log(total * F.col("both") / (F.col("df_entity") * F.col("df_word"))) / F.nullif(F.log(total / F.col("df_entity")), F.lit(0.0))
     telling = pairs.join(df_word, "word").select("entity", "word", tells.alias("tells")).filter(F.col("tells") >= threshold)
