@@ -1,42 +1,46 @@
 """Scores texts with a probabilistic suffix tree over words.
 
-A state of the tree is a context of up to ``DEPTH`` words. It is kept if what
-follows it differs enough from what follows its longest kept suffix. A word's
+A state of the tree is a context of up to ``DEPTH`` words. What follows it is stored
+if it was seen ``MIN_COUNT`` times, whatever the size of the corpus, and the state is
+kept if that differs enough from what follows its longest kept suffix. A word's
 probability comes from the longest context in the tree that ends before it; words
 not stored there share what is left, in proportion to their probability in the
 next shorter one. At the root stands the add-one frequency of single words.
 
-The tree and the frequent words are broadcast. Both hold only what makes up a fixed
-share of all text, which bounds their size whatever the corpus. Counts of all other
-words stay distributed and are joined to the few places where they are needed.
+The tree is a distributed table. It holds for each sequence of words what one
+occurrence adds to the log probability of a text, so a text's score is a sum over its
+sequences. Only frequent entries, each a fixed share of all text, and a bitmap of
+fixed size are broadcast: they spare most lookups and leave the result as it is.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cantus.session import run_dir
+from cantus.operators.common import materialize
 
 DEPTH = 2
-# Least share of all tokens for a word with a broadcast count, for a symbol of the tree, and for a stored sequence.
-WORD_SHARE, SYMBOL_SHARE, SEQUENCE_SHARE = 2e-6, 1e-4, 5e-6
-# Bits that a symbol takes in the key of a sequence: at most 1 / SYMBOL_SHARE symbols.
-SYMBOL_BITS = 15
+# Occurrences that a sequence needs to be stored.
+MIN_COUNT = 5
+# Least share of all tokens for a word or sequence that is broadcast.
+BROADCAST_SHARE = 2e-6
 # Pseudo-count of all words that were never seen after a context.
 ESCAPE = 1.0
 # Natural log likelihood that a context must gain for each word stored with it.
 GAIN = 4.0
-CHUNK_TOKENS = 500_000
+CHUNK_TOKENS = 250_000
+# Bits of the bitmap of stored sequences, and of each block that it is built in.
+BITMAP_BITS, BLOCK_BITS = 28, 17
 # The token that ends a text; no word is empty.
 END = b""
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -44,147 +48,154 @@ def tokens_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[list[bytes]]]]:
-    """Rows of a bounded number of tokens, with their tokens; one long text may exceed it."""
+class _Keys(dict):
+    """The 64-bit key of each word, computed once."""
+
+    def __missing__(self, word: bytes) -> int:
+        key = self[word] = xxhash.xxh3_64_intdigest(word)
+        return key
+
+
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Rows of a bounded number of tokens, the keys of their tokens in a row, and each text's length; one long text may exceed it."""
     for batch in batches:
-        texts, first, size = [], 0, 0
+        keys, texts, first, size = _Keys(), [], 0, 0
         for i, text in enumerate(batch["text"]):
-            texts.append(tokens_of(text))
-            size += len(texts[-1])
+            tokens = tokens_of(text)
+            texts.append(np.fromiter(map(keys.__getitem__, tokens), np.uint64, len(tokens)))
+            size += len(tokens)
             if size >= CHUNK_TOKENS or i == len(batch) - 1:
-                yield batch.iloc[first : i + 1], texts
-                texts, first, size = [], i + 1, 0
-
-
-@dataclass
-class Tree:
-    """All that scoring broadcasts."""
-
-    ids: dict[bytes, int]  # frequent words, most frequent first, from 1
-    root: np.ndarray  # log10 probability by id; 0 stands for all other words and has none
-    symbols: int  # the first ids are the tree's symbols
-    states: np.ndarray  # keys of contexts, ascending
-    escapes: np.ndarray  # log10 of the share left to words that a state doesn't store
-    sequences: np.ndarray  # keys of contexts followed by a stored word, ascending
-    known: np.ndarray  # log10 probability of that word there
-
-
-def _keys(ids: np.ndarray, length: int) -> np.ndarray:
-    """The key of the ``length`` symbols that end at each place; 0 where one isn't a symbol."""
-    key, whole = ids.copy(), ids > 0
-    for back in range(1, length):
-        earlier = np.concatenate([np.zeros(min(back, len(ids)), ids.dtype), ids[:-back]])
-        key |= earlier << (SYMBOL_BITS * back)
-        whole &= earlier > 0
-    return np.where(whole, key, 0)
-
-
-def _symbols(texts: list[list[bytes]], ids: dict[bytes, int], symbols: int) -> np.ndarray:
-    """Symbol ids of all texts in a row. A 0 between texts keeps contexts from crossing them."""
-    row = np.fromiter((i for text in texts for i in (*(ids.get(w, 0) for w in text), 0)), np.int64)
-    return np.where(row <= symbols, row, 0)
-
-
-def grow(ids: dict[bytes, int], counts: list[int], n_tokens: int, n_words: int, symbols: int, sequences: dict[int, int]) -> Tree:
-    """The tree for counted ``sequences`` of two or more symbols, by key."""
-    root = np.log10((np.array([0, *counts], float) + 1) / (n_tokens + n_words + 1))
-    root[0] = 0.0
-    mask = (1 << SYMBOL_BITS) - 1
-    following: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for key, n in sequences.items():
-        following[key >> SYMBOL_BITS].append((key & mask, n))
-    states: dict[int, float] = {}
-    known: dict[int, float] = {}
-
-    def probability(context: int, word: int) -> float:
-        left = 1.0
-        while context:
-            if context in states:
-                if (p := known.get(context << SYMBOL_BITS | word)) is not None:
-                    return left * p
-                left *= states[context]
-            # Forget the earliest symbol.
-            context &= (1 << SYMBOL_BITS * ((context.bit_length() - 1) // SYMBOL_BITS)) - 1
-        return left * 10 ** root[word]
-
-    for context in sorted(following):  # shorter contexts have smaller keys
-        found = following[context]
-        total = counts[context - 1] if context <= mask else sequences[context]
-        rest = total - sum(n for _, n in found)
-        shorter = context & ((1 << SYMBOL_BITS * ((context.bit_length() - 1) // SYMBOL_BITS)) - 1)
-        left = (rest + ESCAPE) / (total + ESCAPE)
-        before = [probability(shorter, w) for w, _ in found]
-        after = [n / (total + ESCAPE) + left * p for (_, n), p in zip(found, before, strict=True)]
-        gain = sum(n * math.log(p / q) for (_, n), p, q in zip(found, after, before, strict=True)) + rest * math.log(left)
-        if gain > GAIN * len(found):
-            states[context] = left
-            known.update({context << SYMBOL_BITS | w: p for (w, _), p in zip(found, after, strict=True)})
-    state_keys, known_keys = np.array(sorted(states), np.int64), np.array(sorted(known), np.int64)
-    log = lambda table, keys: np.log10(np.array([table[k] for k in keys.tolist()], float))
-    return Tree(ids, root, symbols, state_keys, log(states, state_keys), known_keys, log(known, known_keys))
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each wanted key is there, and its place."""
-    if not len(keys):
-        return np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return keys[at] == wanted, at
-
-
-def log_probabilities(tree: Tree, texts: list[list[bytes]], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and log10 probabilities of all tokens in a row, a 0 after each text.
-
-    Those of words without an id lack their root part.
-    """
-    ids = np.fromiter((i for text in texts for i in (*(tree.ids.get(w, 0) for w in text), 0)), np.int64)
-    symbols = np.where(ids <= tree.symbols, ids, 0)
-    out, open_ = np.zeros(len(ids)), np.ones(len(ids), bool)
-    for length in range(depth, 0, -1):
-        context = np.concatenate([[0], _keys(symbols, length)[:-1]])
-        places = np.flatnonzero(open_ & (context > 0))
-        there, state = _find(tree.states, context[places])
-        places, state = places[there], state[there]
-        stored, at = _find(tree.sequences, context[places] << SYMBOL_BITS | symbols[places])
-        stored &= symbols[places] > 0
-        out[places] += np.where(stored, tree.known[at] if len(tree.known) else 0.0, tree.escapes[state])
-        open_[places[stored]] = False
-    out[open_] += tree.root[ids][open_]
-    return ids, out
-
-
-def train(docs: DataFrame, path: str, text_col: str = "text", depth: int = DEPTH) -> tuple[Tree, DataFrame, int, int]:
-    """The tree, the counts of all words (stored at ``path``), the number of tokens and of distinct ones."""
-    spark = docs.sparkSession
-    texts = docs.select(docs[text_col].cast("string").cast("binary").alias("text"))
+                yield batch.iloc[first : i + 1], np.concatenate(texts), np.array([len(t) for t in texts])
+                keys, texts, first, size = _Keys(), [], i + 1, 0
+
+
+def sequence_keys(words: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1 to ``depth`` + 1 words: the key of those that end at each place, and whether they are in one text."""
+    ends = words == np.uint64(xxhash.xxh3_64_intdigest(END))
+    keys, whole = words, np.ones(len(words), bool)
+    yield keys, whole
+    for _ in range(depth):
+        keys = np.concatenate([words[:1], keys[:-1] * FACTOR + words[1:]])
+        whole = np.concatenate([[False], whole[:-1] & ~ends[:-1]])
+        yield keys, whole
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+
+
+def _blocks(keys: np.ndarray) -> pd.DataFrame:
+    """Sorted keys, cut where the bitmap's blocks are."""
+    blocks = _slots(keys) >> BLOCK_BITS
+    cuts = np.flatnonzero(np.diff(blocks, prepend=-1))
+    return pd.DataFrame({"block": blocks[cuts], "keys": [part.tobytes() for part in np.split(keys, cuts[1:])] if len(cuts) else []})
+
+
+def _bitmap(blocks: DataFrame, least: int) -> np.ndarray:
+    """Bits by the first bits of a key: unset where no such key occurs ``least`` times."""
+
+    def bits(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, n = np.unique(np.frombuffer(b"".join(rows["keys"]), np.uint64), return_counts=True)
+        out = np.zeros(1 << BLOCK_BITS, bool)
+        out[_slots(keys[n >= least]) & ((1 << BLOCK_BITS) - 1)] = True
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "bits": [np.packbits(out).tobytes()]})
+
+    out = np.zeros((1 << BITMAP_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
+    for row in blocks.groupBy("block").applyInPandas(bits, "block long, bits binary").collect():
+        out[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def _maybe(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slots = _slots(keys)
+    return (bitmap[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
+
 
-    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, chunk in _chunks(batches):
-            counts = Counter(w for text in chunk for w in text)
-            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+def _counted(texts: DataFrame) -> DataFrame:
+    """``key`` and ``n`` of all words."""
 
-    texts.mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
-    words = spark.read.parquet(path)
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, words, _ in _chunks(batches):
+            found, n = np.unique(words, return_counts=True)
+            yield pd.DataFrame({"key": found.view(np.int64), "n": n})
+
+    return texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _stored(texts: DataFrame, depth: int) -> DataFrame:
+    """All sequences of two or more words seen ``MIN_COUNT`` times, with the keys of all but the last word and all but the first."""
+
+    def all_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, words, _ in _chunks(batches):
+            *_, (keys, whole) = sequence_keys(words, 1)
+            found, n = np.unique(keys[whole], return_counts=True)
+            yield _blocks(np.repeat(found, np.minimum(n, MIN_COUNT)))  # more tell nothing new
+
+    # A sequence is as frequent as its rarest pair at most.
+    pairs = texts.sparkSession.sparkContext.broadcast(_bitmap(texts.mapInPandas(all_pairs, "block long, keys binary"), MIN_COUNT))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, words, _ in _chunks(batches):
+            levels = list(sequence_keys(words, depth))
+            frequent = levels[1][1] & _maybe(pairs.value, levels[1][0])
+            likely = frequent
+            for length in range(2, depth + 2):
+                if length > 2:
+                    likely = np.concatenate([[False], likely[:-1]]) & frequent
+                places = np.flatnonzero(likely)
+                keys, first, n = np.unique(levels[length - 1][0][places], return_index=True, return_counts=True)
+                shorter, places = levels[length - 2][0].view(np.int64), places[first]
+                yield pd.DataFrame({
+                    "length": length, "key": keys.view(np.int64), "context": shorter[places - 1], "suffix": shorter[places], "n": n,
+                })
+
+    found = texts.mapInPandas(count, "length int, key long, context long, suffix long, n long")
+    return found.groupBy("length", "key", "context", "suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_COUNT)
+
+
+def _grow(sequences: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The next level of the tree from the one before: ``key``, ``n``, ``p`` and ``adds`` of its sequences; ``key`` and ``escape`` of its states."""
+    seen = materialize(
+        sequences.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+        .join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("before")), "suffix")
+    )
+    rest = F.first("total") - F.sum("n")
+    left = seen.groupBy("context").agg(rest.alias("rest"), ((rest + ESCAPE) / (F.first("total") + ESCAPE)).alias("left"))
+    after = F.col("n") / (F.col("total") + ESCAPE) + F.col("left") * F.col("before")
+    seen = seen.join(left, "context").withColumn("after", after)
+    gain = F.sum(F.col("n") * F.log(F.col("after") / F.col("before"))) + F.first("rest") * F.log(F.first("left"))
+    states = materialize(
+        seen.groupBy("context").agg(gain.alias("gain"), F.count("*").alias("words"), F.first("left").alias("left"))
+        .filter(F.col("gain") > GAIN * F.col("words")).select("context", F.log10("left").alias("escape"))
+    )
+    adds = F.log10(F.col("after") / F.col("before")) - F.col("escape")
+    level = seen.join(states, "context", "left").select(
+        "key", "n", F.when(F.col("escape").isNull(), F.col("before")).otherwise(F.col("after")).alias("p"), F.coalesce(adds, F.lit(0.0)).alias("adds"),
+    )
+    return materialize(level), states.select(F.col("context").alias("key"), "escape")
+
+
+def train(docs: DataFrame, text_col: str = "text", depth: int = DEPTH) -> tuple[DataFrame, int, int]:
+    """The tree, the number of tokens and of distinct ones.
+
+    The tree has ``key``, ``n`` and ``word`` (whether it is one) of each word and stored sequence, and what
+    an occurrence adds to the log10 probability that single words give: ``adds`` to that
+    of its last word, ``escape`` to that of the word after it.
+    """
+    texts = docs.select(docs[text_col].cast("string").cast("binary").alias("text"))
+    words = materialize(_counted(texts))
     n_tokens, n_words = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
-    frequent = words.filter(F.col("n") >= max(1, WORD_SHARE * n_tokens)).toPandas()
-    frequent = sorted(zip(frequent["n"].tolist(), map(bytes, frequent["word"]), strict=True), key=lambda x: (-x[0], x[1]))
-    counts, ids = [n for n, _ in frequent], {w: i for i, (_, w) in enumerate(frequent, 1)}
-    symbols = sum(n >= SYMBOL_SHARE * n_tokens for n in counts)
-    shared = spark.sparkContext.broadcast({w: i for w, i in ids.items() if i <= symbols})
-
-    def count_sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, chunk in _chunks(batches):
-            row = _symbols(chunk, shared.value, symbols)
-            keys = np.concatenate([_keys(row, length) for length in range(2, depth + 2)])
-            found, n = np.unique(keys[keys > 0], return_counts=True)
-            yield pd.DataFrame({"sequence": found, "n": n})
-
-    least = max(2, SEQUENCE_SHARE * n_tokens)
-    sequences = (
-        texts.mapInPandas(count_sequences, "sequence long, n long").groupBy("sequence").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    ).toPandas()
-    by_key = dict(zip(sequences["sequence"].tolist(), sequences["n"].tolist(), strict=True))
-    return grow(ids, counts, n_tokens, n_words, symbols, by_key), words, n_tokens, n_words
+    level = words.withColumn("p", (F.col("n") + 1) / F.lit(float(n_tokens + n_words + 1)))
+    parts = [words.withColumns({"word": F.lit(True), "adds": F.lit(0.0), "escape": F.lit(0.0)})]
+    stored = materialize(_stored(texts, depth))
+    for length in range(2, depth + 2):
+        level, states = _grow(stored.filter(F.col("length") == length).drop("length"), level)
+        parts += [level.select("key", "n", "adds"), states]
+    tree = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0.0)).alias(name)
+    return materialize(tree.groupBy("key").agg(
+        F.max("n").alias("n"), F.coalesce(F.max("word"), F.lit(False)).alias("word"), total("adds"), total("escape"),
+    )), n_tokens, n_words
 
 
 def score_texts(
@@ -196,45 +207,64 @@ def score_texts(
     training), ``train_tokens``, ``base_score`` (with the root alone) and ``score``,
     both log10 probabilities. Null texts are empty; repeated rows each get a row.
     """
-    spark = docs.sparkSession
-    tree, words, n_tokens, n_words = train(docs.filter(~held_out), f"{run_dir(spark, 'suffix_tree')}/words", text_col, depth)
-    shared = spark.sparkContext.broadcast(tree)
+    context = docs.sparkSession.sparkContext
+    tree, n_tokens, n_words = train(docs.filter(~held_out), text_col, depth)
+    tree = tree.select("key", "n", F.col("word").alias("single"), (F.col("adds") + F.col("escape")).alias("adds")).filter("single or adds != 0")
+    unseen = float(n_tokens + n_words + 1)
+    frequent = tree.filter(F.col("n") >= max(1, BROADCAST_SHARE * n_tokens)).toPandas()
+    keys = frequent["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    root, adds = np.log10((frequent["n"].to_numpy(float) + 1) / unseen), frequent["adds"].to_numpy(float)
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _blocks(np.sort(batch["key"].to_numpy(np.int64).view(np.uint64)))
+
+    stored = _bitmap(tree.filter("not single").select("key").mapInPandas(pack, "block long, keys binary"), 1)
+    shared = context.broadcast((keys[order], root[order], adds[order], stored))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, texts in _chunks(batches):
-            ids, own = log_probabilities(shared.value, texts, depth)
-            lengths = np.array([len(t) for t in texts])
-            ends = np.cumsum(lengths + 1) - 1  # of the 0 after each text
-            own[ends] = 0.0
-            sums = lambda values: np.add.reduceat(values, ends - lengths)
+        known, root, adds, stored = shared.value
+        for rows, words, lengths in _chunks(batches):
+            ids, starts = rows["row"].to_numpy(), np.cumsum(lengths) - lengths
+            row, own = np.repeat(ids, lengths), np.zeros(len(words))
+            for length, (keys, whole) in enumerate(sequence_keys(words, depth), 1):
+                places = np.flatnonzero(whole if length == 1 else whole & _maybe(stored, keys))
+                at = np.searchsorted(known, keys[places])
+                there = np.append(known, np.uint64(0))[at] == keys[places]
+                there &= at < len(known)
+                found, at = places[there], at[there]
+                own[found] += adds[at]
+                if length == 1:
+                    base, n_known = np.zeros(len(words)), np.zeros(len(words), np.int64)
+                    base[found], n_known[found] = root[at], 1
+                asked = places[~there]
+                yield pd.DataFrame({"row": row[asked], "key": keys[asked].view(np.int64), "word": length == 1, "times": 1, "head": None})
+            sums = lambda values: np.add.reduceat(values, starts).tolist()
+            heads = zip(rows["id"], rows["held_out"], lengths.tolist(), sums(n_known), sums(base), sums(base + own), strict=True)
             yield pd.DataFrame({
-                "row": rows["row"], "id": rows["id"], "held_out": rows["held_out"],
-                # No word has a space: this joins nothing, and spreads the rows.
-                "word": [b" %d" % r for r in rows["row"]], "times": 0, "n_tokens": lengths,
-                "n_known": sums((ids > 0).astype(np.int64)), "base": sums(shared.value.root[ids]), "own": sums(own),
+                # A key of its own for each row: it finds nothing, and spreads the rows.
+                "row": ids, "key": (ids.astype(np.uint64) * FACTOR).view(np.int64), "word": False, "times": 0,
+                "head": [dict(zip(("id", "held_out", "n_tokens", "n_known", "base", "own"), head, strict=True)) for head in heads],
             })
-            rare = [
-                (row, word, n) for row, text in zip(rows["row"], texts, strict=True)
-                for word, n in Counter(w for w in text if w not in shared.value.ids).items()
-            ]
-            found = pd.DataFrame(rare, columns=["row", "word", "times"])
-            yield found.assign(id=None, held_out=None, n_tokens=0, n_known=0, base=0.0, own=0.0)
 
     parts = docs.select(
         F.monotonically_increasing_id().alias("row"), docs[id_col].cast("string").alias("id"), held_out.alias("held_out"),
         docs[text_col].cast("string").cast("binary").alias("text"),
     ).mapInPandas(score, (
-        "row long, id string, held_out boolean, word binary, times long, n_tokens long, n_known long, base double, own double"
+        "row long, key long, word boolean, times int, "
+        "head struct<id:string,held_out:boolean,n_tokens:long,n_known:long,base:double,own:double>"
     ))
-    rare_root = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(n_tokens + n_words + 1))) * F.col("times")
+    rare = F.when(F.col("word"), F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(unseen)) * F.col("times")).otherwise(0.0)
+    head = lambda name: F.coalesce(F.col("head")[name], F.lit(0))
     return (
-        parts.join(words, "word", "left").groupBy("row").agg(
-            F.max("id").cast(docs.schema[id_col].dataType).alias(id_col),
-            F.max("held_out").alias("held_out"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
+        parts.join(tree, "key", "left").groupBy("row").agg(
+            F.max("head.id").cast(docs.schema[id_col].dataType).alias(id_col),
+            F.max("head.held_out").alias("held_out"),
+            F.sum(head("n_tokens")).alias("n_tokens"),
+            F.sum(head("n_known") + F.when(F.col("word") & (F.col("n") > 0), F.col("times")).otherwise(0)).alias("n_known"),
             F.lit(n_tokens).cast("long").alias("train_tokens"),
-            F.sum(F.col("base") + rare_root).alias("base_score"),
-            F.sum(F.col("own") + rare_root).alias("score"),
+            F.sum(head("base") + rare).alias("base_score"),
+            F.sum(head("own") + rare + F.coalesce("adds", F.lit(0.0)) * F.col("times")).alias("score"),
         ).drop("row")
     )

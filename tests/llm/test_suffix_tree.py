@@ -5,9 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
-from cantus.llm.suffix_tree import END, SYMBOL_BITS, grow, log_probabilities, score_texts, tokens_of
+from cantus.llm.suffix_tree import score_texts, sequence_keys, tokens_of, train
 
 
 def corpus(n, seed):
@@ -21,17 +22,31 @@ def corpus(n, seed):
         yield " ".join(words) + (" Unseen%d" % rng.randrange(1000) if rng.random() < 0.3 else "")
 
 
-def test_each_state_has_a_distribution():
-    ids = {w: i for i, w in enumerate([b"a", b"b", b"c", END], 1)}
-    key = lambda *x: sum(i << SYMBOL_BITS * k for k, i in enumerate(reversed(x)))
-    counts = [300, 200, 100, 50]
-    tree = grow(ids, counts, sum(counts), 4, 4, {key(1, 2): 180, key(2, 3): 60, key(1, 2, 3): 55, key(3, 3): 2})
-    assert len(tree.states) >= 2
-    for context in ([], [b"a"], [b"b"], [b"a", b"b"], [b"c", b"b"]):
-        total = sum(10 ** log_probabilities(tree, [[*context, w]], 2)[1][len(context)] for w in ids)
+def test_each_state_has_a_distribution(docs):
+    texts = list(corpus(150, 1))
+    tree, n, v = train(docs([*enumerate(texts)]))
+    rows = {r.key: r for r in tree.collect()}
+    vocabulary = {w for text in texts for w in tokens_of(text.encode())}
+    key = lambda words: [*sequence_keys(np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64), len(words) - 1)][-1][0].view(np.int64)[-1]
+    assert sum(r.escape < 0 for r in rows.values()) >= 2
+    for context in ([], [b"a"], [b"new"], [b"new", b"york"], [b"york", b"city"], [b"c", b"new"]):
+        suffixes = [context[i:] for i in range(len(context))]
+        left = sum(rows[key(s)].escape for s in suffixes if key(s) in rows)
+        total = sum(
+            (rows[key([w])].n + 1) / (n + v + 1) * 10 ** (left + sum(rows[k].adds for s in suffixes if (k := key([*s, w])) in rows))
+            for w in vocabulary
+        )
         assert total < 1 and abs(total - 1) < 0.02  # the rest is for words never seen
 
 
+def test_contexts_stay_as_the_corpus_grows(docs):
+    # "rare" is always followed by "pair", in a share of all text that shrinks.
+    habit, rest = [(i, "rare pair") for i in range(20)], " ".join(f"w{i % 5000}" for i in range(1_000_000))
+    for more in ([], [(100 + i, rest) for i in range(5)]):
+        rows = score_texts(docs([*habit, *more]), F.lit(False)).filter("doc_id = 0").collect()
+        assert rows[0].score > rows[0].base_score + 0.5
+
+
 def test_scores(docs):
     texts = [*corpus(150, 1), None, "", "NEW york", "never seen"]
     table = docs([*enumerate(texts), (None, "a b"), (5, texts[5])]).withColumnRenamed("lang", "word")
