@@ -1,14 +1,14 @@
-"""Finds personal data, and the words near it that give its owner away.
+"""Finds personal data, and the words that give its owner away.
 
 Addresses and numbers are found by pattern. Words can disclose them as well: a word
-that the corpus uses almost only next to one address tells whose address was cut.
+that the corpus uses almost only in texts with one address tells whose address was cut.
 How much a word ``t`` tells about an entity ``e`` is their pointwise mutual
 information over all documents, as a share of what naming ``e`` itself would tell:
 
     disclosure = ln(N * df(e, t) / (df(e) * df(t))) / ln(N / df(e))
 
-Words at or above a threshold are generalised to a placeholder, those that say it
-all are removed. Everything here is built-in column functions.
+Words at or above a threshold are generalised to a placeholder wherever they stand,
+those that say it all are removed. Everything here is built-in column functions.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-# Characters on each side of an address or number whose words may disclose it.
-CONTEXT = 60
 WORD = r"(?<=\P{L})\p{L}{4,}+(?=\P{L})"
 # Values that are summed in one go.
 PART = 500
@@ -108,24 +106,22 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(of_kind(i, *kind) for i, kind in enumerate(KINDS))))
 
 
-def _near(text: Column, spans: Column) -> Column:
-    """The entity, word, start and end of each word close to a span and outside all spans."""
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
+def _padded(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
 
-    def words(span: Column, first: Column, length: Column) -> Column:
-        # ``first`` is a 0-based place in the padded text, one more than in the text.
-        inside = F.coalesce(matches(padded.substr(first + 1, length), WORD), F.array().cast("array<struct<start:int,end:int,value:string>>"))
-        return F.transform(inside, lambda w: F.struct(
-            F.concat_ws(":", span["kind"], F.lower(span["value"])).alias("entity"), F.lower(w["value"]).alias("word"),
-            (w["start"] + first - 1).alias("start"), (w["end"] + first - 1).alias("end"),
-        ))
 
-    def around(span: Column) -> Column:
-        before = F.greatest(span["start"] + 1 - CONTEXT, F.lit(0))
-        return F.concat(words(span, before, span["start"] + 1 - before), words(span, span["end"] + 1, F.lit(CONTEXT)))
+def _distinct_words(text: Column) -> Column:
+    """The different words of a text, those in addresses too."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(_padded(text), F.lit(WORD), F.lit(0)), F.lower))
+
 
-    free = lambda w: ~F.exists(spans, lambda s: (w["start"] < s["end"]) & (s["start"] < w["end"]))
-    return F.filter(F.flatten(F.transform(spans, around)), free)
+def _words(text: Column, spans: Column) -> Column:
+    """Start, end and value of each word outside all spans."""
+    found = F.coalesce(matches(_padded(text), WORD), F.array().cast("array<struct<start:int,end:int,value:string>>"))
+    placed = F.transform(found, lambda w: F.struct(
+        (w["start"] - 1).alias("start"), (w["end"] - 1).alias("end"), F.lower(w["value"]).alias("value"),
+    ))
+    return _let(spans, lambda own: F.filter(placed, lambda w: ~F.exists(own, lambda s: (w["start"] < s["end"]) & (s["start"] < w["end"]))))
 
 
 def find_private(
@@ -134,38 +130,51 @@ def find_private(
     """``id``, ``row_key`` and ``spans`` (start, rank, end, kind, value) of every row.
 
     Words that disclose an entity have kind ``term`` (to generalise) or ``unique`` (to
-    remove). They must occur next to it in ``min_texts`` different texts. Null
-    texts have no spans; repeated rows each keep a row.
+    remove), in all texts. They must occur together with it in ``min_texts`` different
+    texts. Null texts have no spans; repeated rows each keep a row.
     """
     text = text_or_empty(docs, text_col)
     key = F.xxhash64(docs[id_col], docs[text_col].cast("string"))
-    found = docs.select(docs[id_col].alias("id"), key.alias("row_key"), F.xxhash64(text).alias("text_hash"), text.alias("text"), base_spans(text).alias("spans"))
-    near = F.when(F.size("spans") > 0, _near(F.col("text"), F.col("spans")))
-    found = materialize(found.select("id", "row_key", "text_hash", "spans", near.alias("near")))
-    uses = found.filter("near is not null").select("row_key", "text_hash", F.explode("near").alias("n")).select("row_key", "text_hash", "n.*")
-    pairs = (
-        uses.groupBy("entity", "word").agg(F.countDistinct("text_hash").alias("texts"), F.countDistinct("row_key").alias("both"))
-        .filter(F.col("texts") >= min_texts)
-    )
+    texts = docs.select(docs[id_col].alias("id"), key.alias("row_key"), text.alias("text"))
+    found = materialize(texts.select("id", "row_key", F.xxhash64("text").alias("text_hash"), base_spans(F.col("text")).alias("spans")))
+    total = F.lit(found.count())
+    named = found.select("row_key", "text_hash", F.explode("spans").alias("s")).select(
+        "row_key", "text_hash", F.concat_ws(":", "s.kind", F.lower("s.value")).alias("entity"),
+    ).distinct()
+    # A word can't reach the threshold if more documents have it than ``most``.
     entities = (
-        found.select("row_key", F.explode("spans").alias("s"))
-        .groupBy(F.concat_ws(":", "s.kind", F.lower("s.value")).alias("entity")).agg(F.countDistinct("row_key").alias("df_entity"))
+        named.groupBy("entity").agg(F.count("*").alias("df_entity"), F.countDistinct("text_hash").alias("texts"))
+        .filter(F.col("texts") >= min_texts).drop("texts")
+        .withColumn("most", total * F.pow(F.col("df_entity") / total, F.lit(threshold)) * (1 + 1e-9))
     )
-    pairs = materialize(pairs.join(entities, "entity"))
+    named = materialize(named.join(entities, "entity"))
+    with_entity = named.select("row_key").distinct()
+    used = (
+        texts.join(bounded_broadcast(with_entity, checked=named), "row_key", "left_semi").dropDuplicates(["row_key"])
+        .select("row_key", F.explode(F.array_distinct(F.transform(_words(F.col("text"), base_spans(F.col("text"))), lambda w: w["value"]))).alias("word"))
+    )
+    used = materialize(used)
     # Document frequencies over the whole corpus, of the words in question.
-    padded = F.concat(F.lit(" "), F.lower(text), F.lit(" "))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(padded, F.lit(WORD), F.lit(0)))).alias("word"))
-    asked = pairs.select("word").distinct()
     # Counted before they are looked up: what is joined then grows with the vocabulary, not with the text.
-    df_word = words.groupBy("word").agg(F.count("*").alias("df_word")).join(bounded_broadcast(asked, checked=pairs), "word")
-    total = F.lit(found.count())
+    words = texts.select("row_key", F.explode(_distinct_words(F.col("text"))).alias("word"))
+    asked = materialize(used.select("word").distinct())
+    df_word = words.groupBy("word").agg(F.count("*").alias("df_word")).join(bounded_broadcast(asked), "word")
+    pairs = (
+        used.join(df_word, "word").join(named, "row_key").filter("df_word <= most")
+        .groupBy("entity", "word", "df_entity", "df_word").agg(F.countDistinct("text_hash").alias("texts"), F.count("*").alias("both"))
+        .filter(F.col("texts") >= min_texts)
+    )
     tells = F.log(total * F.col("both") / (F.col("df_entity") * F.col("df_word"))) / F.nullif(F.log(total / F.col("df_entity")), F.lit(0.0))
-    telling = pairs.join(df_word, "word").select("entity", "word", tells.alias("tells")).filter(F.col("tells") >= threshold)
     kind = F.when(F.max("tells") >= 1 - 1e-9, F.lit("unique")).otherwise(F.lit("term"))
-    more = (
-        uses.join(telling, ["entity", "word"]).groupBy("row_key", "start", "end", "word").agg(kind.alias("kind"))
-        .groupBy("row_key").agg(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", "kind", F.col("word").alias("value"))).alias("more"))
+    telling = materialize(pairs.select("word", tells.alias("tells")).filter(F.col("tells") >= threshold).groupBy("word").agg(kind.alias("kind")))
+    told = materialize(
+        words.join(bounded_broadcast(telling), "word").groupBy("row_key")
+        .agg(F.map_from_entries(F.collect_set(F.struct("word", "kind"))).alias("kinds"))
     )
+    marked = F.filter(_words(F.col("text"), base_spans(F.col("text"))), lambda w: F.map_contains_key("kinds", w["value"]))
+    more = texts.join(bounded_broadcast(told), "row_key").dropDuplicates(["row_key"]).select("row_key", F.transform(marked, lambda w: F.struct(
+        w["start"].alias("start"), F.lit(len(KINDS)).alias("rank"), w["end"].alias("end"), F.col("kinds")[w["value"]].alias("kind"), w["value"].alias("value"),
+    )).alias("more"))
     return found.join(more, "row_key", "left").select(
         "id", "row_key", F.array_sort(F.concat("spans", F.coalesce("more", F.array().cast(f"array<{SPAN}>")))).alias("spans"),
     )
