@@ -1,6 +1,6 @@
 """Removes lines and sentences that an earlier document, or the same one, already has.
 
-Each unit is hashed in a normal form. Among equal units the first stays, ranked by
+Neighbouring short lines, as in verse or lists, are taken together. Each unit is hashed in a normal form. Among equal units the first stays, ranked by
 document id and position; the others are cut from their texts, whose remaining
 parts keep their original offsets.
 """
@@ -20,23 +20,46 @@ from cantus.operators.common import materialize
 
 LINE = re.compile(r"[^\n]+")
 SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s)|$)")
-# Shorter units repeat by chance and are left alone.
+# Shorter units that stand alone repeat by chance and are left.
 MIN_WORDS = 6
 
 
+def _passages(lines: list[tuple[int, int, list[str]]], min_words: int) -> Iterator[tuple[bytes, int, int, int, bool]]:
+    """The units of neighbouring short lines: all of them together, and each paragraph if there are more."""
+    paragraphs: list[list[tuple[int, int, list[str]]]] = []
+    for line in lines:
+        if paragraphs and line[0] == paragraphs[-1][-1][1] + 1:
+            paragraphs[-1].append(line)
+        else:
+            paragraphs.append([line])
+    for part in [lines, *(paragraphs if len(paragraphs) > 1 else ())]:
+        words = [w for *_, own in part for w in own]
+        if len(words) >= min_words:
+            yield xxhash.xxh3_128_digest(" ".join(words)), part[0][0], part[-1][1], lines[0][0], part is lines
+
+
 def units_of(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[bytes, int, int, int, bool]]:
-    """Digest, start, end, the line's start and "is a line" of each line, and of each sentence inside a longer one."""
+    """Digest, start, end, the line's start and "is a line" of each line, and of each sentence inside a longer one.
+
+    Short lines in a row count as one line, and their paragraphs as its sentences.
+    """
+    short: list[tuple[int, int, list[str]]] = []
     for line in LINE.finditer(text):
         own, start = line[0], line.start()
         words = own.lower().split()
         if len(words) < min_words:
+            if words:
+                short.append((start, line.end(), words))
             continue
+        yield from _passages(short, min_words)
+        short = []
         yield xxhash.xxh3_128_digest(" ".join(words)), start, line.end(), start, True
         sentences = list(SENTENCE.finditer(own))
         for s in sentences if len(sentences) > 1 else ():
             words = s[0].lower().split()
             if len(words) >= min_words:
                 yield xxhash.xxh3_128_digest(" ".join(words)), start + s.start(), start + s.end(), start, False
+    yield from _passages(short, min_words)
 
 
 def _row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:

@@ -27,5 +27,13 @@ def test_first_occurrence_stays(docs):
     assert clean.count() == len(rows)
 
 
+def test_passages_of_short_lines(docs):
+    verse, other = "The hill is high\nthe sea is low\nand so we go", "Soup of the day\nbread and butter"
+    rows = [(1, f"{verse}\n\n{other}"), (2, f"{verse}\n \n{other}"), (3, f"{LINE}\n{verse}\n\nThe end"), (4, "The end"), (5, f"{other}\n{LINE} too")]
+    got = {(r.id, r.start, r.end, r.first_id, r.first_start) for r in repeated_units(docs(rows)).collect()}
+    n, m = len(LINE) + 1, len(verse)
+    assert got == {(2, 0, len(rows[1][1]), 1, 0), (3, n, n + m, 1, 0), (5, 0, len(other), 1, m + 2)}
+
+
 def test_empty_table(docs):
     assert repeated_units(docs([])).count() == 0 and drop_repeated_units(docs([])).count() == 0
