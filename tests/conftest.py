@@ -1,4 +1,3 @@
-import os
 import sys
 from pathlib import Path
 
@@ -8,23 +7,21 @@ sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from cantus.session import local_session
 
     session = local_session(4, shuffle_partitions=4, app="cantus-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir"):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
 
 @pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def folder(request):
+    from helpers import data_dir
+
     return f"{data_dir()}/{request.param}"
 
 

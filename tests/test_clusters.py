@@ -1,7 +1,7 @@
 """Approximate search: all clusters probed give the exact rows, few clusters most of them."""
 
 from cantus.plans import jobs
-from conftest import data_dir
+from helpers import data_dir
 
 
 def test_recall(spark):

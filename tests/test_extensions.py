@@ -5,8 +5,8 @@ from collections import defaultdict
 from datetime import timedelta
 
 from cantus.plans import jobs
+from helpers import close, collect
 from model import archive_blocks, batch_of, decode, kmeans, micros, rows, user_profiles
-from test_pipeline import close, collect
 
 
 def test_user_profiles(spark, folder, model):

@@ -11,7 +11,7 @@ from cantus.plans.index import CatalogFiles, build_from_files
 from cantus.session import run_dir
 from cantus.sources import catalog_files as src
 from cantus.sources import topic as tp
-from conftest import data_dir
+from helpers import data_dir
 
 
 def test_only_whole_json_objects_are_messages(spark):

@@ -1,34 +1,12 @@
 """Every job against the plain-Python model, on the small and the odd tables."""
 
-import math
-from datetime import timezone
-
 import pytest
 
 from cantus.plans import jobs
+from helpers import close, collect, data_dir
 from model import batch_of, in_box, r6
 
 
-def collect(df, *key):
-    out = {}
-    for row in df.collect():
-        d = row.asDict()
-        k = tuple(_norm(d[c]) for c in key)
-        assert k not in out, f"duplicate key {k}"
-        out[k] = {c: _norm(v) for c, v in d.items() if c not in key}
-    return out
-
-
-def _norm(v):
-    if hasattr(v, "tzinfo") and v is not None and hasattr(v, "year"):
-        return v.replace(tzinfo=timezone.utc) if v.tzinfo is None else v.astimezone(timezone.utc)
-    return v
-
-
-def close(a, b, tol=1e-9):
-    return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
-
-
 def test_vocabulary(spark, folder, model):
     got = collect(jobs.build_vocabulary(spark, folder), "term_id")
     want = {(i,): {"orig_id": o, "term": t, "display": d} for t, (i, o, d) in model.vocab.items()}
@@ -165,7 +143,6 @@ def test_scoring_paths_agree(spark):
     from cantus.operators import weights as wt
     from cantus.plans import suggest as sug
     from cantus.sources.tables import Tables
-    from conftest import data_dir
 
     folder = f"{data_dir()}/sf0.001"
     index = jobs._index(spark, folder)

@@ -14,7 +14,7 @@ from cantus.plans import jobs
 from cantus.sources import catalog_files as src
 from cantus.sources import topic as tp
 from cantus.sources.tables import SCHEMAS
-from conftest import data_dir
+from helpers import data_dir
 
 CASES = {
     "read_stopwords": src.READ_STOPWORDS_SQL,

@@ -6,7 +6,7 @@ from cantus.sources import sinks
 from cantus.sources import topic as tp
 from cantus.sources.tables import Tables
 from cantus.streaming.micro_batch import stream_suggest, suggest_micro_batch
-from conftest import data_dir
+from helpers import data_dir
 
 
 def _table(df):
