@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cantus.llm import archives, contamination, mixing, near_duplicates, private_data, quality, repeated_bytes, repeated_lines, suffix_tree, token_files
+from cantus.llm import archives, contamination, lexical_search, mixing, near_duplicates, private_data, quality, repeated_bytes, repeated_lines
+from cantus.llm import suffix_tree, token_files, vector_search
 from cantus.sources.tables import table_path
 
 
@@ -98,3 +99,13 @@ def suffix_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every text without the 50-byte strings that earlier documents have."""
     return repeated_bytes.byte_report(repeated_bytes.remove_repeated_bytes(_table(spark, folder, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of highest inner product with every twentieth vector."""
+    return vector_search.best_matches(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item's words best."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
