@@ -60,11 +60,16 @@ def unusable_items(bow_rows: DataFrame, merged: DataFrame, vocabulary: DataFrame
     return no_terms.unionByName(no_metadata).distinct()
 
 
-def index_item_ids(bow_rows: DataFrame, excluded: DataFrame, unusable: DataFrame) -> DataFrame:
-    """Distinct catalog tracks that are neither listed nor unusable: (item_id)."""
-    tracks = bow_rows.select(F.col("track_id").alias("item_id")).distinct()
-    listed = excluded.select(F.col("track_id").alias("item_id"))
-    return tracks.join(bounded_broadcast(listed), "item_id", "left_anti").join(unusable, "item_id", "left_anti")
+def index_counts(bow_rows: DataFrame, excluded: DataFrame, metadata: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(item_id, term_id, tf) of the index items, in one pass over the item lines.
+
+    These are the tracks with complete metadata that aren't listed as excluded and
+    whose winning line has a vocabulary term. Whole lines are dropped before they
+    are taken apart, and both joins keep the lines where the merge has put them.
+    """
+    lines = drop_excluded_items(winning_lines(bow_rows), excluded)
+    known = lines.join(metadata.select(F.col("item_id").alias("track_id")), "track_id", "left_semi")
+    return remap_counts(parse_pairs(known, ["track_id"]), vocabulary)
 
 
 def attach_metadata(items: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -111,7 +116,7 @@ __all__ = [
     "drop_excluded_items",
     "remap_counts",
     "unusable_items",
-    "index_item_ids",
+    "index_counts",
     "attach_metadata",
     "cap_catalog",
 ]

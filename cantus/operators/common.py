@@ -61,7 +61,7 @@ def dense_index(df: DataFrame, order_col: str, out_col: str = "seq", bucket_widt
     ).fillna(0, subset=["_start"])
     within = Window.partitionBy("_bucket").orderBy(order_col)
     return (
-        bucketed.join(bounded_broadcast(offsets), "_bucket")
+        bucketed.join(offsets, "_bucket")  # the numbering needs each range in one task anyway
         .withColumn(out_col, (F.col("_start") + F.row_number().over(within) - 1).cast("long"))
         .drop("_bucket", "_start")
     )

@@ -54,6 +54,8 @@ MATRIX_CELLS = 12_000_000
 MATRIX_ROWS = 256
 # Most query chunks scored as separate broadcast joins; beyond it, replicated (item block x chunk) cells.
 MAX_BROADCAST_CHUNKS = 64
+# Vectors that queries are blended with in one pass.
+OTHERS_AT_ONCE = 64
 # Spare room per chunk, as query sizes vary between chunks.
 CHUNK_HEADROOM = 1.5
 
@@ -139,12 +141,17 @@ def cosine_scores(query: DataFrame, postings: DataFrame, keys: Sequence[str] = Q
     )
 
 
-def _best_by_blocks(q: DataFrame, p: DataFrame, n_queries: int, n_items: int, k: int) -> DataFrame:
-    """(_qid, item_id, score) with every query's ``k`` best items of each item block, ties included.
+def _best_by_blocks(q: DataFrame, p: DataFrame, n_queries: int, n_items: int, k: int,
+                    blends: list[tuple[float, dict[int, float]]] = ()) -> DataFrame:
+    """(_qid, blend, item_id, score) with every query's ``k`` best items of each item block, ties included.
 
     A block of items and a chunk of queries meet in one task as two dense
     matrices, whose product holds their scores. Only the best leave the task.
+
+    Each blend is a share and a unit vector: queries are then ranked once for each
+    blend, by that share of their own score and the rest of the vector's score.
     """
+    blends = list(blends) or [(1.0, {})]
     n_terms = (p.agg(F.max("term_id")).first()[0] or 0) + 1
     side = max(100, MATRIX_CELLS // n_terms)
     blocks, chunks = math.ceil(n_items / side), math.ceil(n_queries / side)
@@ -162,22 +169,28 @@ def _best_by_blocks(q: DataFrame, p: DataFrame, n_queries: int, n_items: int, k:
         query, term, weight = (x[known][order] for x in (query, queries["term"].to_numpy(), queries["qw"].to_numpy()))
         matrix = np.zeros((n_terms, len(item_ids)))
         matrix[items["term_id"], item] = items["dw"]
+        added = []
+        for share, vector in blends:
+            at = [t for t in vector if t < n_terms]
+            added.append((1 - share) * np.minimum(np.array([vector[t] for t in at]) @ matrix[at], 1.0))
         out = []
         for first in range(0, len(query_ids), MATRIX_ROWS):
             rows = slice(*np.searchsorted(query, [first, first + MATRIX_ROWS]))
             vectors = np.zeros((min(MATRIX_ROWS, len(query_ids) - first), n_terms))
             vectors[query[rows] - first, term[rows]] = weight[rows]
-            scores = np.minimum(vectors @ matrix, 1.0)
-            least = np.zeros((len(scores), 1))
-            if scores.shape[1] > k:
-                # Scores that may round to that of the k-th best stay.
-                least = np.partition(scores, -k, axis=1)[:, -k, None] - 1.5 * 10**-RANK_DIGITS
-            row, column = np.nonzero((scores > 0) & (scores >= least))
-            out.append((query_ids[first + row], column, scores[row, column]))
-        qid, column, score = (np.concatenate(x) for x in zip(*out, strict=True)) if out else ([], [], [])
-        return pd.DataFrame({"_qid": qid, "item_id": np.asarray(item_ids, object)[np.asarray(column, int)], "score": score})
+            own = np.minimum(vectors @ matrix, 1.0)
+            for number, (share, _) in enumerate(blends):
+                scores = own if share == 1 else share * own + added[number]
+                least = np.zeros((len(scores), 1))
+                if scores.shape[1] > k:
+                    # Scores that may round to that of the k-th best stay.
+                    least = np.partition(scores, -k, axis=1)[:, -k, None] - 1.5 * 10**-RANK_DIGITS
+                row, column = np.nonzero((scores > 0) & (scores >= least))
+                out.append((query_ids[first + row], np.full(len(row), number), column, scores[row, column]))
+        qid, blend, column, score = (np.concatenate(x) for x in zip(*out, strict=True)) if out else ([], [], [], [])
+        return pd.DataFrame({"_qid": qid, "blend": blend, "item_id": np.asarray(item_ids, object)[np.asarray(column, int)], "score": score})
 
-    return items.groupBy(*cell).cogroup(queries.groupBy(*cell)).applyInPandas(best, "_qid long, item_id string, score double")
+    return items.groupBy(*cell).cogroup(queries.groupBy(*cell)).applyInPandas(best, "_qid long, blend int, item_id string, score double")
 
 
 def top_scores(query: DataFrame, postings: DataFrame, k: int = 10, keys: Sequence[str] = QUERY_KEYS,
@@ -191,13 +204,40 @@ def top_scores(query: DataFrame, postings: DataFrame, k: int = 10, keys: Sequenc
     n_items = p.select("item_id").distinct().count()
     n_queries = groups.count()
     if n_items * n_queries > MATRIX_MIN_PAIRS:
-        scores = _best_by_blocks(q, p, n_queries, n_items, k)
+        scores = _best_by_blocks(q, p, n_queries, n_items, k).drop("blend")
     else:
         scores = _dot(q, p, n_queries, n_items, broadcast_rows, None).filter(F.col("score") > 0)
     ranked = rank_within(scores, ["_qid"], "score", k, "item_id" if strict else None)
     return ranked.join(bounded_broadcast(groups), "_qid").select(*keys, "item_id", "score", "rank")
 
 
+def top_blends(query: DataFrame, others: DataFrame, postings: DataFrame, share: float, k: int = TOP_K,
+               keys: Sequence[str] = QUERY_KEYS, label: str = "theme") -> DataFrame:
+    """(``*keys``, ``label``, item_id, score, rank): for each query and each of a few ``others``, the best items of both.
+
+    The score is ``share`` times the query's cosine plus the rest of the other
+    vector's; a vector that has no term in common with an item counts 0. ``others``
+    is (``label``, term_id, weight, norm). They go to every task, ``OTHERS_AT_ONCE`` at a time.
+    """
+    groups, q, p = _scoring_inputs(query, postings, keys)
+    n_items, n_queries = p.select("item_id").distinct().count(), groups.count()
+    labels = [r[0] for r in others.filter("norm > 0").select(label).distinct().sort(label).collect()]
+    parts = []
+    for first in range(0, len(labels), OTHERS_AT_ONCE):
+        some = labels[first : first + OTHERS_AT_ONCE]
+        vectors: dict = {name: {} for name in some}
+        for r in others.filter(F.col(label).isin(some)).collect():
+            vectors[r[label]][r["term_id"]] = r["weight"] / r["norm"]
+        names = F.array(*(F.lit(name) for name in some))
+        best = _best_by_blocks(q, p, n_queries, n_items, k, [(share, vectors[name]) for name in some])
+        parts.append(best.select("_qid", F.get(names, F.col("blend")).alias(label), "item_id", "score"))
+    if not parts:
+        nothing = groups.crossJoin(others.select(label).limit(0))
+        return nothing.select(*keys, label, F.lit("").alias("item_id"), F.lit(0.0).alias("score"), F.lit(0).alias("rank"))
+    ranked = rank_within(reduce(DataFrame.unionByName, parts), ["_qid", label], "score", k)
+    return ranked.join(bounded_broadcast(groups), "_qid").select(*keys, label, "item_id", "score", "rank")
+
+
 def rank_within(df: DataFrame, keys: Sequence[str], value: str, k: int, strict_tiebreak: str | None = None) -> DataFrame:
     """Rows whose rank on ``value`` (rounded, descending) is at most ``k`` within ``keys``.
 

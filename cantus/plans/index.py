@@ -56,10 +56,10 @@ class CatalogBuild:
         self.kept_counts = cat.drop_excluded_items(self.merged, self.excluded)
         self.metadata = src.read_item_metadata(track_lines)
         self.unusable = cat.unusable_items(self.bow_rows, self.merged, self.vocabulary, self.metadata)
-        self.index_ids = cat.index_item_ids(self.bow_rows, self.excluded, self.unusable)
         self.remapped = cat.remap_counts(self.kept_counts, self.vocabulary)
-        self.counts = materialize(self.remapped.join(self.index_ids, "item_id", "left_semi"))
-        self.n_items = self.counts.select("item_id").distinct().count()
+        self.counts = materialize(cat.index_counts(self.bow_rows, self.excluded, self.metadata, self.vocabulary))
+        self.index_ids = materialize(self.counts.select("item_id").distinct())
+        self.n_items = self.index_ids.count()
         self.items = cat.attach_metadata(self.index_ids, self.metadata)
         self.ntf = wt.augmented_tf(self.counts, floor)
         self.doc_freq = wt.document_frequency(self.counts, self.vocabulary)

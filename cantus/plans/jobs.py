@@ -493,12 +493,10 @@ def blended_scores(spark: SparkSession, folder: str, alpha: float = per.ALPHA, k
     """Blend each user's cosine with each theme's cosine (the whole feed as one batch)."""
     index = _index(spark, folder)
     profiles = materialize(_profiles(spark, folder, index.vocabulary))
-    user_scores = search.cosine_scores(profiles, index.postings, ["user_id"])
     counts = sug.batch_term_counts(_records(spark, folder), Tables(spark, folder).theme_words, index.vocabulary,
                                    batch=F.lit(0).cast("timestamp"))
     themes = materialize(wt.query_vectors(counts))
-    theme_scores = search.cosine_scores(themes, index.postings).select("theme", "item_id", "score")
-    return per.blended_scores(profiles.select("user_id"), themes.select("theme"), user_scores, theme_scores, alpha, k)
+    return per.blended_scores(profiles, themes, index.postings, alpha, k)
 
 
 def catalog_clusters(spark: SparkSession, folder: str, k: int = cl.CLUSTERS, rounds: int = cl.ROUNDS) -> DataFrame:

@@ -55,12 +55,14 @@ def test_kafka_rows_and_later_publishes(spark):
     assert [(r.kafka_offset, r.value) for r in stored] == [(0, "a"), (1, "b"), (2, "a"), (3, "b")]
 
 
-def test_theme_without_scored_items_ranks_own_items(spark):
-    users = spark.createDataFrame([(1,)], "user_id long")
-    themes = spark.createDataFrame([("quiet",)], "theme string")
-    own = spark.createDataFrame([(1, "T", 0.8)], "user_id long, item_id string, score double")
-    none = spark.createDataFrame([], "theme string, item_id string, score double")
-    assert [tuple(r) for r in blended_scores(users, themes, own, none).collect()] == [(1, "quiet", 1, "T", 0.4)]
+def test_blended_scores_of_strangers(spark):
+    """A theme that fits no item leaves the user's share, and a user that fits none the theme's."""
+    profiles = spark.createDataFrame([(1, 0, 3.0, 5.0), (1, 1, 4.0, 5.0), (2, 7, 1.0, 1.0)], "user_id long, term_id int, weight double, norm double")
+    themes = spark.createDataFrame([("quiet", 9, 2.0, 2.0), ("loud", 1, 1.0, 1.0)], "theme string, term_id int, weight double, norm double")
+    postings = spark.createDataFrame([("T", 1, 2.0, 2.0), ("U", 2, 1.0, 1.0)], "item_id string, term_id int, weight double, norm double")
+    got = sorted(tuple(r) for r in blended_scores(profiles, themes, postings).collect())
+    assert [(*r[:4], round(r[4], 9)) for r in got] == [(1, "loud", 1, "T", 0.9), (1, "quiet", 1, "T", 0.4), (2, "loud", 1, "T", 0.5)]
+    assert blended_scores(profiles, themes.limit(0), postings).collect() == []
 
 
 def test_ranking_by_blocks_keeps_ties(spark, monkeypatch):
