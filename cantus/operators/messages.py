@@ -48,6 +48,35 @@ def extract_text(records: DataFrame, value: str = "value", keep: tuple[str, ...]
     )
 
 
+def deleted_ids(records: DataFrame, value: str = "value") -> DataFrame:
+    """(msg_id): the messages that delete notices name, once each.
+
+    A notice is a JSON object with a number at ``delete.status.id``.
+    """
+    both = F.concat(F.lit("["), F.col(value).cast("string"), F.lit(f',"{END_MARK}"]'))
+    found = records.select(F.try_parse_json(both).alias("j")).select(
+        F.expr("try_variant_get(j, '$[1]', 'string')").alias("end"),
+        F.expr("schema_of_variant(try_variant_get(j, '$[0].delete.status.id', 'variant'))").alias("kind"),
+        F.expr("try_variant_get(j, '$[0].delete.status.id', 'long')").alias("msg_id"),
+    )
+    number = F.col("kind").rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return found.filter((F.col("end") == F.lit(END_MARK)) & number & F.col("msg_id").isNotNull()).select("msg_id").distinct()
+
+
+def retained_messages(records: DataFrame) -> DataFrame:
+    """Each message once, without those that their senders have deleted.
+
+    Of several copies the first to arrive stays, taken whole (on equal times that of
+    the smallest record_id). A deletion also holds for copies that arrive after it.
+    Messages without a msg_id can't be matched, so each stays.
+    """
+    messages = extract_text(records)
+    copies = messages.filter("msg_id is not null").join(deleted_ids(records), "msg_id", "left_anti")
+    whole = F.struct(*(c for c in messages.columns if c != "msg_id"))
+    first = copies.groupBy("msg_id").agg(F.min_by(whole, F.struct("arrived_at", "record_id")).alias("m")).select("msg_id", "m.*")
+    return messages.filter("msg_id is null").unionByName(first.select(*messages.columns))
+
+
 def filter_bbox(messages: DataFrame, west: float = US_BOX[0], south: float = US_BOX[1],
                 east: float = US_BOX[2], north: float = US_BOX[3]) -> DataFrame:
     """Messages whose point lies in the closed box; a null coordinate drops the message."""

@@ -211,6 +211,15 @@ def top_scores(query: DataFrame, postings: DataFrame, k: int = 10, keys: Sequenc
     return ranked.join(bounded_broadcast(groups), "_qid").select(*keys, "item_id", "score", "rank")
 
 
+def similar_items(postings: DataFrame, k: int = TOP_K) -> DataFrame:
+    """(item_id, similar_id, rank, score): for each item, the other items of highest cosine, ties kept."""
+    items = postings.withColumnRenamed("item_id", "asked")
+    # An item is among its own k + 1 best, so that k others are left.
+    best = top_scores(items, postings, k + 1, ["asked"]).filter(F.col("asked") != F.col("item_id")).drop("rank")
+    ranked = rank_within(best, ["asked"], "score", k)
+    return ranked.select(F.col("asked").alias("item_id"), F.col("item_id").alias("similar_id"), F.col("rank").cast("int"), "score")
+
+
 def top_blends(query: DataFrame, others: DataFrame, postings: DataFrame, share: float, k: int = TOP_K,
                keys: Sequence[str] = QUERY_KEYS, label: str = "theme") -> DataFrame:
     """(``*keys``, ``label``, item_id, score, rank): for each query and each of a few ``others``, the best items of both.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cantus.operators import catalog as cat
 from cantus.operators import clusters as cl
+from cantus.operators import intervals
 from cantus.operators import messages as msg
 from cantus.operators import personalize as per
 from cantus.operators import search, themes
@@ -22,6 +23,7 @@ from cantus.operators import weights as wt
 from cantus.operators.common import bounded_broadcast, materialize
 from cantus.plans import index as idx
 from cantus.plans import suggest as sug
+from cantus.plans import update as upd
 from cantus.plans.report import theme_report as report_theme
 from cantus.session import run_dir
 from cantus.sources import catalog_files as src
@@ -173,6 +175,16 @@ def index_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return loaded.postings
 
 
+def update_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the catalog's first file, take the second in as an update, and return the stored postings."""
+    t = Tables(spark, folder)
+    first, second = f"{run_dir(spark, 'index')}/first", f"{run_dir(spark, 'index')}/second"
+    excluded, metadata = src.read_excluded_ids(t.excluded_ids), src.read_item_metadata(t.track_lines)
+    upd.start_index(spark, first, t.bow_rows.filter("split = 'test'"), _vocabulary(spark, folder), excluded, metadata)
+    upd.update_index(spark, first, second, t.bow_rows.filter("split = 'train'"), excluded, metadata)
+    return idx.load_index(spark, second).postings
+
+
 def _index(spark: SparkSession, folder: str) -> idx.Index:
     build = _catalog(spark, folder)
     return idx.Index(build.vocabulary, materialize(build.postings), materialize(build.items))
@@ -216,6 +228,19 @@ def extract_text(spark: SparkSession, folder: str) -> DataFrame:
     return _messages(spark, folder)
 
 
+def retained_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every message once, without the deleted ones."""
+    path = f"{run_dir(spark, 'retained')}/messages"
+    kept = msg.retained_messages(_records(spark, folder))
+    kept.write.parquet(path)
+    return spark.read.schema(kept.schema).parquet(path)
+
+
+def compare_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """What batches of one to sixteen minutes would hold for each theme."""
+    return intervals.compare_intervals(_messages(spark, folder), Tables(spark, folder).theme_words, _vocabulary(spark, folder))
+
+
 def filter_bbox(spark: SparkSession, folder: str) -> DataFrame:
     return msg.filter_bbox(_messages(spark, folder)).select("record_id", "lon", "lat", "text")
 
@@ -459,6 +484,59 @@ def replay_stream_suggest(spark: SparkSession, folder: str, pace_seconds: float
     return sinks.read_top_items(spark, f"{out}/top_items")
 
 
+# When users add theme words while the feed is running.
+ADDED_THEMES = (("day", "2026-03-04 00:00:00"), ("sun", "2026-03-06 00:00:00"))
+
+
+def ingest_topic(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
+    """Take the topic's messages from the broker's log into a table, each record once."""
+    from cantus.streaming.ingest import ingest_topic as run, read_messages
+
+    out = run_dir(spark, "messages")
+    log = tp.stream_table(spark, table_path(folder, "topic_log"), "topic_log")
+    run(log, topic, f"{out}/messages", f"{out}/checkpoint", available_now=True).awaitTermination()
+    return read_messages(spark, f"{out}/messages")
+
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return tp.read_topic(spark, table_path(folder, "feed_records"), TOPIC, streaming=True)
+
+
+def live_theme_suggest(spark: SparkSession, folder: str, added: tuple = ADDED_THEMES) -> DataFrame:
+    """Suggest for every batch of the feed, with theme words that users add meanwhile."""
+    from cantus.streaming.batches import read_batch_items, stream_live_themes
+
+    out = run_dir(spark, "live-themes")
+    words = spark.createDataFrame(list(added), "word string, at string").select("word", F.to_timestamp("at").alias("added_at"))
+    words.write.parquet(f"{out}/added")
+    query = stream_live_themes(_feed(spark, folder), _stored_index(spark, folder), Tables(spark, folder).theme_words,
+                               lambda: spark.read.schema("word STRING, added_at TIMESTAMP").parquet(f"{out}/added"),
+                               out, f"{out}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return read_batch_items(spark, out)
+
+
+def publish_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the songs and words of every batch together."""
+    from cantus.streaming.batches import read_pages, stream_pages
+
+    out = run_dir(spark, "pages")
+    query = stream_pages(_feed(spark, folder), _stored_index(spark, folder), Tables(spark, folder).theme_words,
+                         out, f"{out}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return read_pages(spark, out)
+
+
+def stream_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep all profiles up to date over the whole feed."""
+    from cantus.streaming.profiles import read_profiles, stream_user_profiles as run
+
+    out = run_dir(spark, "profiles")
+    query = run(_feed(spark, folder), Tables(spark, folder).follows, _vocabulary(spark, folder), out, f"{out}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return read_profiles(spark, out)
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     from pyspark.sql.utils import AnalysisException
 
@@ -499,6 +577,11 @@ def blended_scores(spark: SparkSession, folder: str, alpha: float = per.ALPHA, k
     return per.blended_scores(profiles, themes, index.postings, alpha, k)
 
 
+def similar_items(spark: SparkSession, folder: str, k: int = search.TOP_K) -> DataFrame:
+    """The songs most like each song."""
+    return search.similar_items(materialize(_catalog(spark, folder).postings), k)
+
+
 def catalog_clusters(spark: SparkSession, folder: str, k: int = cl.CLUSTERS, rounds: int = cl.ROUNDS) -> DataFrame:
     postings = materialize(_catalog(spark, folder).postings)
     return cl.catalog_clusters(postings, k, rounds)[0]

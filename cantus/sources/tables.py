@@ -28,6 +28,10 @@ SCHEMAS = {
         "record_id BIGINT, topic STRING, kafka_partition INT, kafka_offset BIGINT, "
         "arrived_at TIMESTAMP, key BINARY, value STRING"
     ),
+    # records of all topics of a broker, with the columns of a Kafka source
+    "topic_log": (
+        "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT, key BINARY, value BINARY"
+    ),
     # a recorded message file, one row per line
     "archive_lines": "line_no BIGINT, line STRING",
     # who follows whom

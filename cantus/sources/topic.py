@@ -63,13 +63,7 @@ def read_topic(spark: SparkSession, source: KafkaTopic | str, topic: str | None
         )
         return normalise_kafka(raw)
     if streaming:
-        reader = spark.readStream.schema(SCHEMAS["feed_records"])
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        folder, name = _split_file_path(spark, source)
-        if name is not None:
-            reader = reader.option("pathGlobFilter", name)
-        raw = reader.parquet(folder)
+        raw = stream_table(spark, source, "feed_records", max_files_per_trigger)
     else:
         raw = spark.read.schema(SCHEMAS["feed_records"]).parquet(source)
     if topic is not None:
@@ -77,6 +71,17 @@ def read_topic(spark: SparkSession, source: KafkaTopic | str, topic: str | None
     return raw.select(*RECORD_COLUMNS)
 
 
+def stream_table(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A recorded table, one file or a folder that grows, as a stream."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder, name = _split_file_path(spark, path)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(folder)
+
+
 def _split_file_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """(folder, file name) when ``path`` is a single file, else (path, None).
 
