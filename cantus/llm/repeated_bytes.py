@@ -1,9 +1,13 @@
 """Removes every byte string of 50 bytes or more that an earlier document has too.
 
-A text's anchors are the smallest hashes among any 35 neighbouring 16-byte strings,
-so equal 50-byte strings share an anchor at the same place. Anchors that occur
-once are dropped; around the others, the 50-byte strings are compared by a suffix
-array of all different surroundings of that anchor.
+A text's anchors are the smallest hashes among any 19 neighbouring 32-byte strings,
+so equal 50-byte strings share an anchor at the same place. A first pass over the
+texts finds out which anchors repeat, as a bitmap of a fixed size; a second one
+takes the surroundings of those only. Around each anchor, the 50-byte strings are
+compared by a suffix array of all its different surroundings.
+
+Whole texts that an earlier document has are removed beforehand: they have no
+string that the earlier one hasn't.
 
 The suffix array is built by groups: suffixes with the same Lyndon prefix (the
 longest one smaller than all its own suffixes) form a group, and within a group
@@ -21,13 +25,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LENGTH, ANCHOR = 50, 16
+from cantus.operators.common import bounded_broadcast, materialize
+
+LENGTH, ANCHOR = 50, 32
 NEIGHBOURS = LENGTH - ANCHOR + 1
 # No UTF-8 text has this byte.
 BREAK = b"\xff"
 SCAN_BYTES = 4 << 20
 FACTOR = 0x9E3779B97F4A7C15
 NO_ID = (1 << 63) - 1
+# Bits of the bitmap of repeated anchors, and of each block that it is built in.
+BITMAP_BITS, BLOCK_BITS = 28, 17
+# Bytes of text whose anchors of one block are counted together.
+PART_BYTES = 8 << 30
 
 
 def suffix_array(text: bytes) -> list[int]:
@@ -77,7 +87,19 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     chosen = hashes == _sliding(np.concatenate([edge, least, edge]), np.maximum)
     breaks = np.concatenate([[0], np.cumsum(text == BREAK[0])])
     starts = np.flatnonzero(chosen & (breaks[ANCHOR:] == breaks[:-ANCHOR]))
-    return hashes[starts].view(np.int64), starts
+    starts = _thinned(hashes[starts], starts)
+    # Chosen hashes are small ones; this spreads them evenly again.
+    return (hashes[starts] * np.uint64(FACTOR)).view(np.int64), starts
+
+
+def _thinned(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Fewer of equal anchors in a row, as long lines of dashes have: the first, the last, and some at most 18 bytes apart."""
+    if not len(starts):
+        return starts
+    new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+    first = starts[new][np.cumsum(new) - 1]
+    step = (starts - first) // (NEIGHBOURS // 2 + 1)
+    return starts[new | np.append(new[1:], True) | np.concatenate([[True], step[1:] != step[:-1]])]
 
 
 def _sliding(values: np.ndarray, least: np.ufunc) -> np.ndarray:
@@ -90,48 +112,60 @@ def _sliding(values: np.ndarray, least: np.ufunc) -> np.ndarray:
     return least(values[:-rest], values[rest:]) if rest else values
 
 
-def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _anchored(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of a bounded size together, and their anchors: hash, row and start within the text."""
     for batch in batches:
-        keys, texts, size = [], [], 0
-        for i, (key, text) in enumerate(zip(batch["row_key"], batch["text"], strict=True)):
-            keys.append(key)
-            texts.append(text)
+        first, size = 0, 0
+        for i, text in enumerate(batch["text"]):
             size += len(text)
             if size >= SCAN_BYTES or i == len(batch) - 1:
-                row = np.frombuffer(BREAK.join([*texts, b""]), np.uint8)
-                hashes, at = anchors(row)
-                starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
+                rows = batch.iloc[first : i + 1]
+                hashes, at = anchors(np.frombuffer(BREAK.join([*rows["text"], b""]), np.uint8))
+                starts = np.cumsum([0, *(len(t) + 1 for t in rows["text"])])
                 doc = np.searchsorted(starts, at, "right") - 1
-                yield pd.DataFrame({"anchor": hashes, "row_key": np.array(keys, np.int64)[doc], "at": (at - starts[doc]).astype(np.int32)})
-                keys, texts, size = [], [], 0
+                yield rows, hashes, doc, at - starts[doc]
+                first, size = i + 1, 0
 
 
-def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of rows in order of their anchor, those whose anchor isn't the only one."""
-    last: pd.DataFrame | None = None
-    was = None  # the anchor before the row held back
-    for batch in batches:
-        if not len(batch):
-            continue
-        rows = batch if last is None else pd.concat([last, batch])
-        a = rows["anchor"].to_numpy()
-        same = np.concatenate([[a[0] == was if was is not None else False], a[1:] == a[:-1]])
-        twice = same.copy()
-        twice[:-1] |= same[1:]
-        yield rows[:-1][twice[:-1]]
-        last, was = rows[-1:], a[-2] if len(a) > 1 else was
-    if last is not None and was is not None and last["anchor"].iloc[0] == was:
-        yield last
-
-
-def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for row in batch.itertuples():
-            found = [(a["anchor"], max(0, a["at"] - NEIGHBOURS + 1), a["at"]) for a in row.anchors]
-            yield pd.DataFrame({
-                "anchor": [a for a, _, _ in found], "id": row.id, "row_key": row.row_key, "start": [s for _, s, _ in found],
-                "around": [row.text[s : at + LENGTH] for _, s, at in found],
-            })
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+
+
+def repeated_anchors(texts: DataFrame, n_bytes: int) -> np.ndarray:
+    """A bitmap by the first bits of an anchor's hash, unset where no anchor occurs twice.
+
+    32 bits of each hash are compared, so a few anchors that occur once pass too.
+    """
+    parts = 1 + n_bytes // PART_BYTES
+    low = np.uint64(64 - BITMAP_BITS + BLOCK_BITS - 32)
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, hashes, _, _ in _anchored(batches):
+            hashes = np.sort(hashes.view(np.uint64))
+            block, rest = _slots(hashes) >> BLOCK_BITS, (hashes >> low).astype(np.uint32)
+            for part in range(parts):
+                mine = rest % parts == part
+                cuts = np.flatnonzero(np.diff(block[mine], prepend=-1))
+                kept = [piece.tobytes() for piece in np.split(rest[mine], cuts[1:])] if len(cuts) else []
+                yield pd.DataFrame({"block": block[mine][cuts], "part": part, "keys": kept})
+
+    def twice(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = np.sort(np.frombuffer(b"".join(rows["keys"]), np.uint32))
+        bits = np.zeros(1 << BLOCK_BITS, bool)
+        bits[keys[1:][keys[1:] == keys[:-1]] >> np.uint32(32 - BLOCK_BITS)] = True
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
+
+    def either(rows: pd.DataFrame) -> pd.DataFrame:
+        bits = np.bitwise_or.reduce([np.frombuffer(b, np.uint8) for b in rows["bits"]])
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "bits": [bits.tobytes()]})
+
+    found = texts.mapInPandas(pack, "block long, part int, keys binary").groupBy("block", "part").applyInPandas(twice, "block long, bits binary")
+    if parts > 1:
+        found = found.groupBy("block").applyInPandas(either, "block long, bits binary")
+    bitmap = np.zeros((1 << BITMAP_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
+    for row in found.toLocalIterator():
+        bitmap[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.ravel()
 
 
 def earliest(around: dict[bytes, int]) -> dict[bytes, list[int]]:
@@ -196,20 +230,34 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         docs[id_col].alias("own_id"), F.coalesce(docs[id_col].cast("long"), F.lit(NO_ID)).alias("id"),
         F.xxhash64(docs[id_col], text).alias("row_key"), text.cast("binary").alias("text"),
     )
-    found = rows.select("row_key", "text").mapInPandas(_anchor_rows, "anchor long, row_key long, at int")
-    shared = found.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_repeated, "anchor long, row_key long, at int")
-    by_text = shared.groupBy("row_key").agg(F.collect_set(F.struct("anchor", "at")).alias("anchors"))
-    around = rows.select("row_key", "id", "text").join(by_text, "row_key").mapInPandas(
-        _surroundings, "anchor long, id long, row_key long, start int, around binary"
-    )
+    size = F.length("text")
+    known = materialize(rows.select("row_key", "id", size.alias("size"), F.xxhash64("text").alias("a"), F.hash("text").alias("b")))
+    first = known.groupBy("a", "b", "size").agg(F.min("id").alias("first"))
+    copies = materialize(known.join(first, ["a", "b", "size"]).filter((F.col("id") > F.col("first")) & (F.col("size") >= LENGTH)).select("row_key").distinct())
+    texts = rows.filter(size >= LENGTH).join(bounded_broadcast(copies), "row_key", "left_anti").select("id", "row_key", "text")
+    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_anchors(texts, known.agg(F.sum("size")).first()[0] or 0))
+
+    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for found, hashes, doc, at in _anchored(batches):
+            slots = _slots(hashes)
+            again = np.flatnonzero(bitmap.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1)
+            doc, start = doc[again], np.maximum(at[again] - NEIGHBOURS + 1, 0)
+            texts = found["text"].to_numpy()
+            yield pd.DataFrame({
+                "anchor": hashes[again], "id": found["id"].to_numpy()[doc], "row_key": found["row_key"].to_numpy()[doc], "start": start.astype(np.int32),
+                "around": [texts[d][a : b + LENGTH] for d, a, b in zip(doc.tolist(), start.tolist(), at[again].tolist(), strict=True)],
+            })
+
+    around = texts.mapInPandas(surroundings, "anchor long, id long, row_key long, start int, around binary")
     repeats = around.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_repeats, "row_key long, start int, end int")
     spans = repeats.groupBy("row_key").agg(F.array_sort(F.collect_set(F.array("start", "end"))).alias("found"))
+    whole = copies.select("row_key", F.array(F.array(F.lit(0), F.lit((1 << 31) - 1))).alias("found"))
 
     @F.pandas_udf("spans array<array<int>>, kept binary")
     def without(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_without(t, f) for t, f in zip(texts, found, strict=True)], columns=["spans", "kept"])
 
-    done = rows.join(spans, "row_key", "left").select("own_id", F.length("text").alias("n_bytes"), without("text", "found").alias("d"))
+    done = rows.join(spans.unionByName(whole), "row_key", "left").select("own_id", size.alias("n_bytes"), without("text", "found").alias("d"))
     return done.select(F.col("own_id").alias("id"), "n_bytes", "d.spans", "d.kept")
 
 
@@ -217,9 +265,9 @@ def _without(text: bytes, found: list[list[int]] | None) -> tuple[list[list[int]
     spans: list[list[int]] = []
     for start, end in found if found is not None else ():
         if spans and start <= spans[-1][1]:
-            spans[-1][1] = max(int(end), spans[-1][1])
+            spans[-1][1] = max(min(int(end), len(text)), spans[-1][1])
         else:
-            spans.append([int(start), int(end)])
+            spans.append([int(start), min(int(end), len(text))])
     edges = [0, *(x for s in spans for x in s), len(text)]
     return spans, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 

@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from cantus.llm import repeated_bytes
 from cantus.llm.repeated_bytes import remove_repeated_bytes, suffix_array
 
 
@@ -47,5 +49,16 @@ def test_matches_all_strings(docs):
     assert got == plain(rows)
 
 
+def test_long_rules(docs, monkeypatch):
+    """Long runs of few bytes have few anchors, and give up the same strings; anchors are counted in several parts."""
+    monkeypatch.setattr(repeated_bytes, "PART_BYTES", 5_000)
+    lines = ["-" * 100_000, "- " * 900]
+    few = [len(repeated_bytes.anchors(np.frombuffer(t.encode() + b"\xff", np.uint8))[0]) for t in lines]
+    assert few[0] < 12_000 and few[1] < 300
+    rows = [(i, f"start {i} " + rule[: 40 + 7 * i] + f" and then {i * i}" + "=" * (45 + i)) for i in range(30) for rule in lines[i % 2 :]]
+    got = sorted((str(r.id), r.n_bytes, len(r.spans), bytes(r.kept)) for r in remove_repeated_bytes(docs(rows)).collect())
+    assert got == plain(rows)
+
+
 def test_empty_table(docs):
     assert remove_repeated_bytes(docs([])).count() == 0
