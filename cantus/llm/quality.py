@@ -17,13 +17,18 @@ from cantus.llm.text import SPACE, split_words, text_or_empty
 # Words of a window that counts as repeated text; a power of two.
 WINDOW_WORDS = 8
 SYMBOLS = "[#*$%&|<>]"
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in is that it for was on with are this by be as at from or "
-    "der die das und ist von zu den mit ein nicht für auf sich im "
-    "de la le les et des en un une du que qui pour dans est par "
-    "el los las y se del con para por su al"
-).split()
+# Frequent function words by language.
+STOP_WORDS = {
+    "en": "the of and to in is that it for was on with are this by be as at from or",
+    "de": "der die das und ist von zu den mit ein nicht für auf sich im",
+    "fr": "de la le les et des en un une du que qui pour dans est par",
+    "es": "el los las y se del con para por su al",
+    "it": "il di che non per una sono con del della gli è",
+    "pt": "o os as que não uma para com do da em no na",
+    "nl": "de het een van en dat niet op te zijn voor met",
+    "pl": "w i na z się do nie to że jest o za",
+    "ru": "и в не на что с он как это по но к у из",
+}
 
 
 class Rule(NamedTuple):
@@ -93,8 +98,12 @@ def _repeated_words(windows: Column) -> Column:
     )
 
 
-def measured(text: Column, use: Callable[[dict[str, Column]], Column]) -> Column:
-    """``use`` of a text's measures, by name, as one column expression."""
+def measured(text: Column, other_language: Column, use: Callable[[dict[str, Column]], Column]) -> Column:
+    """``use`` of a text's measures, by name, as one column expression.
+
+    A text of an ``other_language``, one without a list of stop words, counts as made of them.
+    """
+    known = sorted({word for words in STOP_WORDS.values() for word in words.split()})
 
     def measures(words: Column, lines: Column, hashes: Column, repeated: Column) -> dict[str, Column]:
         n = F.size(words)
@@ -103,7 +112,7 @@ def measured(text: Column, use: Callable[[dict[str, Column]], Column]) -> Column
         symbols = F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))
         capitals = F.length(F.regexp_replace(text, r"\P{Lu}+", ""))
         dup_lines = F.size(lines) - F.size(F.array_distinct(lines))
-        stop = F.size(F.filter(words, lambda x: x.isin([*STOP_WORDS, *map(str.capitalize, STOP_WORDS)])))
+        stop = F.size(F.filter(words, lambda x: x.isin([*known, *map(str.capitalize, known)])))
         stutter = F.size(F.filter(hashes, lambda x, i: F.coalesce(x == F.get(hashes, i - 1), F.lit(False))))
         return {
             "n_words": n,
@@ -116,7 +125,7 @@ def measured(text: Column, use: Callable[[dict[str, Column]], Column]) -> Column
             "symbol_ratio": symbols / per_word,
             "capital_ratio": capitals / F.greatest(chars, F.lit(1)),
             "stutter_ratio": stutter / per_word,
-            "stop_word_ratio": stop / per_word,
+            "stop_word_ratio": F.when(other_language, F.lit(1.0)).otherwise(stop / per_word),
             "dup_line_ratio": dup_lines / F.greatest(F.size(lines), F.lit(1)),
         }
 
@@ -145,7 +154,15 @@ def _verdict(measures: dict[str, Column], rules: tuple[Rule, ...]) -> Column:
     return F.when(passes(measures, BASE_RULES), passes(measures, rules)).otherwise(False)
 
 
-def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _other_language(docs: DataFrame, lang_col: str) -> Column:
+    """Whether a document names a language without stop words. Region codes, as in pt-BR, don't matter."""
+    if lang_col not in docs.columns:
+        return F.lit(False)
+    code = F.lower(F.regexp_extract(docs[lang_col].cast("string"), "^[A-Za-z]+", 0))
+    return F.coalesce((code != "") & ~code.isin(*STOP_WORDS), F.lit(False))
+
+
+def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """One row per document: its counts, whether it fails a base rule, and whether it is kept.
 
     A null text has no words and fails. Repeated rows each get their own row,
@@ -160,10 +177,10 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str
             _verdict(m, rules).alias("kept"),
         )
 
-    found = measured(text_or_empty(docs, text_col), report)
+    found = measured(text_or_empty(docs, text_col), _other_language(docs, lang_col), report)
     return docs.select(id_col, found.alias("found")).select(id_col, "found.*")
 
 
-def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` that pass every rule, with their own columns only."""
-    return docs.filter(measured(text_or_empty(docs, text_col), lambda m: _verdict(m, rules)))
+    return docs.filter(measured(text_or_empty(docs, text_col), _other_language(docs, lang_col), lambda m: _verdict(m, rules)))

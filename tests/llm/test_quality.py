@@ -46,5 +46,13 @@ def test_rules_keep_prose_and_reject_junk(docs):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["0", "0", "None"]
 
 
+def test_clean_prose_of_other_languages_stays(docs, spark):
+    polish = "Kot siedział na macie przy drzwiach i było mu ciepło w słońcu, więc nikt się nie ruszał do kolacji, która w końcu nadeszła z kuchni"
+    russian = "Кот сидел на коврике у двери и ему было тепло на солнце, так что никто не двигался до ужина, который наконец пришёл из кухни"
+    finnish = "Kissa istui matolla oven vieressä ja auringossa oli lämmin joten kukaan liikkunut ennen illallista joka vihdoin saapui keittiöstä kuuma ruoka kaikille valmiina pöydässä"
+    rows = [(0, polish, None), (1, russian, "xx"), (2, finnish, "fi-FI"), (3, finnish, "en")]
+    assert {r.doc_id for r in keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()} == {0, 1, 2}
+
+
 def test_empty_table(docs):
     assert quality_report(docs([])).count() == 0 and keep_good(docs([])).count() == 0
