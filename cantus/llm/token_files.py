@@ -236,10 +236,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     yield pd.DataFrame({"path": name, "doc_id": names[part], "within": starts[part], "ids": ids})
 
     files = spark.read.format("binaryFile").load(path)
-    # Files are few next to documents; their names follow the order of the documents.
+    # Files are few next to documents. The numbers of task and file in their names follow the order of the
+    # documents; as text they don't, once there are more digits than Spark pads.
     heads = spark.read.format("binaryFile").load(path).select("path", F.substring("content", 1, HEAD.size).alias("head"))
     size = F.conv(F.hex(F.reverse(F.substring("head", 17, 4))), 16, 10).cast("long")
-    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    task, file = (F.regexp_extract("path", pattern, 1).cast("long") for pattern in (r"part-(\d+)-[^/]*$", r"-c(\d+)\.[^/]*$"))
+    before = Window.orderBy(task, file).rowsBetween(Window.unboundedPreceding, -1)
     starts = heads.select("path", F.coalesce(F.sum(size).over(before), F.lit(0)).alias("before"))
     found = files.select("path", "content").mapInPandas(unpack, "path string, doc_id long, within long, ids binary")
     return found.join(F.broadcast(starts), "path").select("doc_id", (F.col("before") + F.col("within")).alias("start"), "ids")

@@ -55,5 +55,16 @@ def test_files(docs, file_ids):
     assert [r.start for r in got] == np.cumsum([0, *map(len, ids)])[:-1].tolist()
 
 
+def test_more_files_than_their_names_have_digits_for(spark, docs):
+    """A task that writes over 1,000 files."""
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    try:
+        got = token_files(docs([(i, "a b"[: 1 + 2 * (i % 2)]) for i in range(1_010)]), PATH, file_ids=1).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert sorted((r.doc_id, r.start) for r in got) == [(i, 2 * i + i // 2) for i in range(1_010)]
+
+
 def test_empty_table(docs):
     assert token_files(docs([]), PATH).count() == 0
