@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cantus.llm.bitmaps import PACKED, bitmap, maybe, packed
 from cantus.operators.common import bounded_broadcast, materialize
 
 LENGTH, ANCHOR = 50, 32
@@ -34,10 +35,6 @@ BREAK = b"\xff"
 SCAN_BYTES = 4 << 20
 FACTOR = 0x9E3779B97F4A7C15
 NO_ID = (1 << 63) - 1
-# Bits of the bitmap of repeated anchors, and of each block that it is built in.
-BITMAP_BITS, BLOCK_BITS = 28, 17
-# Bytes of text whose anchors of one block are counted together.
-PART_BYTES = 8 << 30
 
 
 def suffix_array(text: bytes) -> list[int]:
@@ -127,47 +124,6 @@ def _anchored(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, n
                 first, size = i + 1, 0
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-
-
-def repeated_anchors(texts: DataFrame, n_bytes: int) -> np.ndarray:
-    """A bitmap by the first bits of an anchor's hash, unset where no anchor occurs twice.
-
-    32 bits of each hash are compared, so a few anchors that occur once pass too.
-    """
-    parts = 1 + n_bytes // PART_BYTES
-    low = np.uint64(64 - BITMAP_BITS + BLOCK_BITS - 32)
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, hashes, _, _ in _anchored(batches):
-            hashes = np.sort(hashes.view(np.uint64))
-            block, rest = _slots(hashes) >> BLOCK_BITS, (hashes >> low).astype(np.uint32)
-            for part in range(parts):
-                mine = rest % parts == part
-                cuts = np.flatnonzero(np.diff(block[mine], prepend=-1))
-                kept = [piece.tobytes() for piece in np.split(rest[mine], cuts[1:])] if len(cuts) else []
-                yield pd.DataFrame({"block": block[mine][cuts], "part": part, "keys": kept})
-
-    def twice(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = np.sort(np.frombuffer(b"".join(rows["keys"]), np.uint32))
-        bits = np.zeros(1 << BLOCK_BITS, bool)
-        bits[keys[1:][keys[1:] == keys[:-1]] >> np.uint32(32 - BLOCK_BITS)] = True
-        return pd.DataFrame({"block": rows["block"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
-
-    def either(rows: pd.DataFrame) -> pd.DataFrame:
-        bits = np.bitwise_or.reduce([np.frombuffer(b, np.uint8) for b in rows["bits"]])
-        return pd.DataFrame({"block": rows["block"].iloc[:1], "bits": [bits.tobytes()]})
-
-    found = texts.mapInPandas(pack, "block long, part int, keys binary").groupBy("block", "part").applyInPandas(twice, "block long, bits binary")
-    if parts > 1:
-        found = found.groupBy("block").applyInPandas(either, "block long, bits binary")
-    bitmap = np.zeros((1 << BITMAP_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
-    for row in found.toLocalIterator():
-        bitmap[row["block"]] = np.frombuffer(row["bits"], np.uint8)
-    return bitmap.ravel()
-
-
 def earliest(around: dict[bytes, int]) -> dict[bytes, list[int]]:
     """For each start of a 50-byte string in each surrounding, the smallest id that has the string.
 
@@ -235,12 +191,17 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first = known.groupBy("a", "b", "size").agg(F.min("id").alias("first"))
     copies = materialize(known.join(first, ["a", "b", "size"]).filter((F.col("id") > F.col("first")) & (F.col("size") >= LENGTH)).select("row_key").distinct())
     texts = rows.filter(size >= LENGTH).join(bounded_broadcast(copies), "row_key", "left_anti").select("id", "row_key", "text")
-    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_anchors(texts, known.agg(F.sum("size")).first()[0] or 0))
+    n_anchors = (known.agg(F.sum("size")).first()[0] or 0) // (NEIGHBOURS // 2)
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, hashes, _, _ in _anchored(batches):
+            yield packed(hashes.view(np.uint64), n_anchors)
+
+    repeated = docs.sparkSession.sparkContext.broadcast(bitmap(texts.mapInPandas(hashed, PACKED), 2))
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found, hashes, doc, at in _anchored(batches):
-            slots = _slots(hashes)
-            again = np.flatnonzero(bitmap.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1)
+            again = np.flatnonzero(maybe(repeated.value, hashes.view(np.uint64)))
             doc, start = doc[again], np.maximum(at[again] - NEIGHBOURS + 1, 0)
             texts = found["text"].to_numpy()
             yield pd.DataFrame({

@@ -24,20 +24,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cantus.llm.bitmaps import PACKED, bitmap, maybe, packed
 from cantus.operators.common import materialize
 
 DEPTH = 2
 # Occurrences that a sequence needs to be stored.
 MIN_COUNT = 5
 # Least share of all tokens for a word or sequence that is broadcast.
-BROADCAST_SHARE = 2e-6
+BROADCAST_SHARE = 5e-7
 # Pseudo-count of all words that were never seen after a context.
 ESCAPE = 1.0
 # Natural log likelihood that a context must gain for each word stored with it.
 GAIN = 4.0
 CHUNK_TOKENS = 250_000
-# Bits of the bitmap of stored sequences, and of each block that it is built in.
-BITMAP_BITS, BLOCK_BITS = 28, 17
 # The token that ends a text; no word is empty.
 END = b""
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -80,37 +79,6 @@ def sequence_keys(words: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, n
         yield keys, whole
 
 
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-
-
-def _blocks(keys: np.ndarray) -> pd.DataFrame:
-    """Sorted keys, cut where the bitmap's blocks are."""
-    blocks = _slots(keys) >> BLOCK_BITS
-    cuts = np.flatnonzero(np.diff(blocks, prepend=-1))
-    return pd.DataFrame({"block": blocks[cuts], "keys": [part.tobytes() for part in np.split(keys, cuts[1:])] if len(cuts) else []})
-
-
-def _bitmap(blocks: DataFrame, least: int) -> np.ndarray:
-    """Bits by the first bits of a key: unset where no such key occurs ``least`` times."""
-
-    def bits(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, n = np.unique(np.frombuffer(b"".join(rows["keys"]), np.uint64), return_counts=True)
-        out = np.zeros(1 << BLOCK_BITS, bool)
-        out[_slots(keys[n >= least]) & ((1 << BLOCK_BITS) - 1)] = True
-        return pd.DataFrame({"block": rows["block"].iloc[:1], "bits": [np.packbits(out).tobytes()]})
-
-    out = np.zeros((1 << BITMAP_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
-    for row in blocks.groupBy("block").applyInPandas(bits, "block long, bits binary").collect():
-        out[row["block"]] = np.frombuffer(row["bits"], np.uint8)
-    return out.ravel()
-
-
-def _maybe(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slots = _slots(keys)
-    return (bitmap[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
-
-
 def _counted(texts: DataFrame) -> DataFrame:
     """``key`` and ``n`` of all words."""
 
@@ -122,35 +90,59 @@ def _counted(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _stored(texts: DataFrame, depth: int) -> DataFrame:
-    """All sequences of two or more words seen ``MIN_COUNT`` times, with the keys of all but the last word and all but the first."""
-
-    def all_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, words, _ in _chunks(batches):
-            *_, (keys, whole) = sequence_keys(words, 1)
-            found, n = np.unique(keys[whole], return_counts=True)
-            yield _blocks(np.repeat(found, np.minimum(n, MIN_COUNT)))  # more tell nothing new
+def _stored(texts: DataFrame, depth: int, n_tokens: int) -> DataFrame:
+    """All sequences of two or more words seen ``MIN_COUNT`` times, with the keys of all but the last word and all but the first.
 
-    # A sequence is as frequent as its rarest pair at most.
-    pairs = texts.sparkSession.sparkContext.broadcast(_bitmap(texts.mapInPandas(all_pairs, "block long, keys binary"), MIN_COUNT))
+    A sequence is as frequent as its rarest pair at most. So pairs are counted
+    first, as bits of their keys, then longer sequences of frequent pairs, and only
+    what may be frequent is counted exactly.
+    """
+    share = texts.sparkSession.sparkContext.broadcast
+
+    def likely(words: np.ndarray, *filters: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+        """For each length from 2 on: where sequences end that pass the filters of pairs and of longer ones."""
+        levels = list(sequence_keys(words, depth if filters else 1))
+        keys = [keys for keys, _ in levels]
+        frequent = levels[1][1] & maybe(filters[0], keys[1]) if filters else levels[1][1]
+        ends = frequent
+        for length in range(2, len(keys) + 1):
+            if length > 2:
+                ends = np.concatenate([[False], ends[:-1]]) & frequent
+            places = np.flatnonzero(ends)
+            if length > 2 and len(filters) > 1:
+                places = places[maybe(filters[1], keys[length - 1][places])]
+            yield length, places, keys
+
+    def bits_of(least_length: int, *filters) -> np.ndarray:
+        def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for _, words, _ in _chunks(batches):
+                for length, places, keys in likely(words, *(f.value for f in filters)):
+                    if length >= least_length:
+                        found, n = np.unique(keys[length - 1][places], return_counts=True)
+                        yield packed(np.repeat(found, np.minimum(n, MIN_COUNT)), n_tokens)  # more tell nothing new
+
+        return bitmap(texts.mapInPandas(pack, PACKED), MIN_COUNT)
+
+    pairs = share(bits_of(2))
+    longer = share(bits_of(3, pairs))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, words, _ in _chunks(batches):
-            levels = list(sequence_keys(words, depth))
-            frequent = levels[1][1] & _maybe(pairs.value, levels[1][0])
-            likely = frequent
-            for length in range(2, depth + 2):
-                if length > 2:
-                    likely = np.concatenate([[False], likely[:-1]]) & frequent
-                places = np.flatnonzero(likely)
-                keys, first, n = np.unique(levels[length - 1][0][places], return_index=True, return_counts=True)
-                shorter, places = levels[length - 2][0].view(np.int64), places[first]
-                yield pd.DataFrame({
-                    "length": length, "key": keys.view(np.int64), "context": shorter[places - 1], "suffix": shorter[places], "n": n,
-                })
-
-    found = texts.mapInPandas(count, "length int, key long, context long, suffix long, n long")
-    return found.groupBy("length", "key", "context", "suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_COUNT)
+            for length, places, keys in likely(words, pairs.value, longer.value):
+                _, first, n = np.unique(keys[length - 1][places], return_index=True, return_counts=True)
+                places = places[first]
+                # The suffix of a pair is its last word.
+                suffix = keys[length - 2][places].view(np.int64) if length > 2 else 0
+                yield pd.DataFrame({"length": length, "context": keys[length - 2][places - 1].view(np.int64), "last": words[places].view(np.int64), "suffix": suffix, "n": n})
+
+    def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            context, last = (rows[c].to_numpy(np.int64).view(np.uint64) for c in ("context", "last"))
+            yield rows.assign(key=(context * FACTOR + last).view(np.int64), suffix=rows["suffix"].where(rows["length"] > 2, rows["last"])).drop(columns="last")
+
+    found = texts.mapInPandas(count, "length int, context long, last long, suffix long, n long")
+    frequent = found.groupBy("length", "context", "last", "suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_COUNT)
+    return frequent.mapInPandas(named, "length int, context long, suffix long, n long, key long")
 
 
 def _grow(sequences: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -187,7 +179,7 @@ def train(docs: DataFrame, text_col: str = "text", depth: int = DEPTH) -> tuple[
     n_tokens, n_words = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
     level = words.withColumn("p", (F.col("n") + 1) / F.lit(float(n_tokens + n_words + 1)))
     parts = [words.withColumns({"word": F.lit(True), "adds": F.lit(0.0), "escape": F.lit(0.0)})]
-    stored = materialize(_stored(texts, depth))
+    stored = materialize(_stored(texts, depth, n_tokens))
     for length in range(2, depth + 2):
         level, states = _grow(stored.filter(F.col("length") == length).drop("length"), level)
         parts += [level.select("key", "n", "adds"), states]
@@ -218,9 +210,9 @@ def score_texts(
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield _blocks(np.sort(batch["key"].to_numpy(np.int64).view(np.uint64)))
+            yield packed(batch["key"].to_numpy(np.int64).view(np.uint64), n_tokens)
 
-    stored = _bitmap(tree.filter("not single").select("key").mapInPandas(pack, "block long, keys binary"), 1)
+    stored = bitmap(tree.filter("not single").select("key").mapInPandas(pack, PACKED), 1)
     shared = context.broadcast((keys[order], root[order], adds[order], stored))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -229,7 +221,7 @@ def score_texts(
             ids, starts = rows["row"].to_numpy(), np.cumsum(lengths) - lengths
             row, own = np.repeat(ids, lengths), np.zeros(len(words))
             for length, (keys, whole) in enumerate(sequence_keys(words, depth), 1):
-                places = np.flatnonzero(whole if length == 1 else whole & _maybe(stored, keys))
+                places = np.flatnonzero(whole if length == 1 else whole & maybe(stored, keys))
                 at = np.searchsorted(known, keys[places])
                 there = np.append(known, np.uint64(0))[at] == keys[places]
                 there &= at < len(known)

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cantus.llm import repeated_bytes
+from cantus.llm import bitmaps, repeated_bytes
 from cantus.llm.repeated_bytes import remove_repeated_bytes, suffix_array
 
 
@@ -51,7 +51,7 @@ def test_matches_all_strings(docs):
 
 def test_long_rules(docs, monkeypatch):
     """Long runs of few bytes have few anchors, and give up the same strings; anchors are counted in several parts."""
-    monkeypatch.setattr(repeated_bytes, "PART_BYTES", 5_000)
+    monkeypatch.setattr(bitmaps, "KEYS_TOGETHER", 1_000)
     lines = ["-" * 100_000, "- " * 900]
     few = [len(repeated_bytes.anchors(np.frombuffer(t.encode() + b"\xff", np.uint8))[0]) for t in lines]
     assert few[0] < 12_000 and few[1] < 300
