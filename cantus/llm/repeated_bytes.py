@@ -146,23 +146,47 @@ def earliest(around: dict[bytes, int]) -> dict[bytes, list[int]]:
 
 
 def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = (row for batch in batches for row in batch[["anchor", "id", "row_key", "start", "around"]].itertuples(index=False, name=None))
+    """The removed ranges around each anchor, from rows in order of their anchors."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = batch["anchor"].iloc[-1]
+        if held and held[-1]["anchor"].iloc[-1] == last == batch["anchor"].iloc[0]:
+            held.append(batch)
+            continue
+        rows = pd.concat([*held, batch])
+        ended = (rows["anchor"] != last).to_numpy()  # the last anchor may go on in the next batch
+        held = [rows[~ended]]
+        if ended.any():
+            yield _removed(rows[ended])
+    if held:
+        yield _removed(pd.concat(held))
+
+
+def _removed(rows: pd.DataFrame) -> pd.DataFrame:
+    anchor, ids, keys, start = (rows[c].to_numpy() for c in ("anchor", "id", "row_key", "start"))
+    around = rows["around"].to_numpy()
+    first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+    sizes = np.diff(np.append(first, len(rows)))
+    # Mostly all surroundings of an anchor are equal: then all but the earliest go whole.
+    alike = np.logical_and.reduceat(around == np.repeat(around[first], sizes), first)
+    length = np.fromiter(map(len, around), np.int32, len(around))
+    later = np.repeat(alike, sizes) & (ids > np.repeat(np.minimum.reduceat(ids, first), sizes)) & (length >= LENGTH)
     found: list[tuple[int, int, int]] = []
-    for _, members in groupby(rows, lambda r: r[0]):
-        members = list(members)
-        around: dict[bytes, int] = {}
-        for _, doc, _, _, text in members:
-            if len(text) >= LENGTH:
-                around[text] = min(doc, around.get(text, doc))
-        first = earliest(around) if len(around) > 1 or len(members) > 1 and around else {}
-        for _, doc, key, start, text in members:
-            hits = [start + i for i, d in enumerate(first.get(text, ())) if d < doc]
+    for at, size in zip(first[~alike].tolist(), sizes[~alike].tolist(), strict=True):
+        members = range(at, at + size)
+        least: dict[bytes, int] = {}
+        for i in members:
+            if length[i] >= LENGTH:
+                least[around[i]] = min(ids[i], least.get(around[i], ids[i]))
+        firsts = earliest(least) if least else {}
+        for i in members:
+            hits = [start[i] + j for j, d in enumerate(firsts.get(around[i], ())) if d < ids[i]]
             if hits:
-                found += _runs(key, hits)
-        if len(found) > 100_000:
-            yield pd.DataFrame(found, columns=["row_key", "start", "end"])
-            found = []
-    yield pd.DataFrame(found, columns=["row_key", "start", "end"])
+                found += _runs(keys[i], hits)
+    whole = pd.DataFrame({"row_key": keys[later], "start": start[later], "end": start[later] + length[later]})
+    return pd.concat([whole, pd.DataFrame(found, columns=["row_key", "start", "end"]).astype(whole.dtypes)])
 
 
 def _runs(key: int, hits: list[int]) -> Iterator[tuple[int, int, int]]:
