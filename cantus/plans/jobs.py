@@ -342,6 +342,11 @@ def suggest(spark: SparkSession, folder: str) -> DataFrame:
     return _suggest(spark, folder).top_items
 
 
+def suggest_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten songs of each batch and theme, searched among the songs of its language only."""
+    return sug.suggest_by_language(_records(spark, folder), _index(spark, folder), Tables(spark, folder).theme_words)
+
+
 def bbox_suggest(spark: SparkSession, folder: str) -> DataFrame:
     return _suggest(spark, folder, message_filter=msg.filter_bbox).top_items
 

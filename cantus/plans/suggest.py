@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cantus.functions.text import clean_tokens
+from cantus.operators import languages as lang
 from cantus.operators import messages as msg
 from cantus.operators import search
 from cantus.operators import weights as wt
 from cantus.operators.common import materialize
-from cantus.operators.tokens import count_terms
+from cantus.operators.tokens import count_terms, message_tokens
 from cantus.plans.index import Index
 
 KEYS = ("batch", "theme")
@@ -86,3 +87,20 @@ def suggest(records: DataFrame, index: Index, themes: DataFrame, k: int = search
     """Top items and top terms for every batch and theme of ``records``."""
     counts = batch_term_counts(records, themes, index.vocabulary, batch, message_filter)
     return suggest_from_counts(counts, index, k, reweight, broadcast_rows)
+
+
+def suggest_by_language(records: DataFrame, index: Index, themes: DataFrame, k: int = search.TOP_K) -> DataFrame:
+    """(batch, theme, language, rank, item_id, artist, title, score): top items among the songs of each query's language.
+
+    Songs are told apart by the terms of the messages whose language is known.
+    """
+    named = records.withColumn("language", lang.message_language(F.col("value")))
+    messages = materialize(msg.extract_text(named, keep=("arrived_at", "language")).select("arrived_at", "language", "text"))
+    spoken = count_terms(message_tokens(messages, ["language"]), ["language"], index.vocabulary)
+    members = materialize(lang.item_languages(index.postings, materialize(lang.term_evidence(spoken))))
+    batch = F.struct(msg.arrival_batch("arrived_at").alias("start"), "language")
+    routed = routed_tokens(messages, themes, batch).select(F.col("batch.start").alias("batch"), "theme", "batch.language", "token")
+    counts = materialize(count_terms(routed, [*KEYS, "language"], index.vocabulary))
+    query = wt.query_vectors(counts.groupBy(*KEYS, "term_id", "term").agg(F.sum("tf").alias("tf")), KEYS)
+    best = lang.top_scores_by_language(query, lang.query_languages(counts, KEYS), index.postings, members, k, KEYS)
+    return search.top_items(best, index.items, k, [*KEYS, "language"], ranked=True)
