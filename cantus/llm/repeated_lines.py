@@ -1,18 +1,20 @@
 """Removes lines and sentences that an earlier document, or the same one, already has.
 
-Neighbouring short lines, as in verse or lists, are taken together. Each unit is hashed in a normal form. Among equal units the first stays, ranked by
-document id and position; the others are cut from their texts, whose remaining
-parts keep their original offsets.
+Neighbouring short lines, as in verse or lists, are taken together. Each unit is
+hashed in a normal form. Among equal units the first stays, ranked by document id
+and position. The others are cut where enough of them stand in a row, as single
+sentences repeat by chance. What remains of a text keeps its original offsets.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cantus.llm.text import free_name, text_or_empty
@@ -20,8 +22,10 @@ from cantus.operators.common import materialize
 
 LINE = re.compile(r"[^\n]+")
 SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s)|$)")
-# Shorter units that stand alone repeat by chance and are left.
+# Shorter units aren't looked up.
 MIN_WORDS = 6
+# Words that repeated units in a row must have together to be cut.
+MIN_RUN = 25
 
 
 def _passages(lines: list[tuple[int, int, list[str]]], min_words: int) -> Iterator[tuple[bytes, int, int, int, bool]]:
@@ -62,14 +66,26 @@ def units_of(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[bytes, int
     yield from _passages(short, min_words)
 
 
+def placed_units(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[bytes, int, int, int, bool, int, int]]:
+    """The units of a text with their number of words and the start of the next unit."""
+    units = list(units_of(text, min_words))
+    starts = sorted({start for _, start, *_ in units})
+    for unit in units:
+        _, start, end, *_ = unit
+        after = bisect_left(starts, end)
+        yield *unit, len(text[start:end].split()), starts[after] if after < len(starts) else len(text)
+
+
 def _row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
     return F.xxhash64(docs[id_col], docs[text_col].cast("string"))
 
 
-def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_units(
+    docs: DataFrame, min_words: int = MIN_WORDS, min_run: int = MIN_RUN, id_col: str = "doc_id", text_col: str = "text",
+) -> DataFrame:
     """A row for each unit to remove: its document, offsets in characters, and the first unit equal to it.
 
-    Sentences of a removed line aren't listed again. Null texts have no units.
+    Units are removed where those in a row have ``min_run`` words together. Sentences of a removed line aren't listed again. Null texts have no units.
     Documents without an id rank last; rows equal in id and text are one document.
     """
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
@@ -77,11 +93,11 @@ def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys = batch["row_key"]
-            found = [(key, *unit) for key, text in zip(keys, batch["text"], strict=True) for unit in units_of(text, min_words)]
-            yield pd.DataFrame(found, columns=["row_key", "digest", "start", "end", "line", "whole"])
+            found = [(key, *unit) for key, text in zip(keys, batch["text"], strict=True) for unit in placed_units(text, min_words)]
+            yield pd.DataFrame(found, columns=["row_key", "digest", "start", "end", "line", "whole", "words", "next"])
 
     rows = docs.select(_row_key(docs, id_col, text_col).alias("row_key"), text_or_empty(docs, text_col).alias("text"))
-    units = materialize(rows.mapInPandas(cut, "row_key long, digest binary, start int, end int, line int, whole boolean"))
+    units = materialize(rows.mapInPandas(cut, "row_key long, digest binary, start int, end int, line int, whole boolean, words int, next int"))
     ids = docs.select(_row_key(docs, id_col, text_col).alias("row_key"), F.col(id_col).cast(id_type).alias("id")).distinct()
     rank = F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key", "start")
     # Units that occur once leave before anything is joined.
@@ -92,21 +108,28 @@ def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
         (F.col("row_key") != F.col("first.row_key")) | (F.col("start") != F.col("first.start"))
     )
     removed_lines = repeated.filter("whole").select("row_key", "line", F.lit(True).alias("gone")).distinct()
-    return (
+    outer = (
         repeated.join(removed_lines, ["row_key", "line"], "left")
         .filter("whole or gone is null")
-        .select("id", "row_key", "start", "end", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"))
+        .select("id", "row_key", "start", "end", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"), "words", "next")
         .distinct()
     )
+    in_text = Window.partitionBy("row_key").orderBy("start")
+    new_run = F.coalesce(F.lag("next").over(in_text) != F.col("start"), F.lit(True)).cast("int")
+    runs = outer.withColumn("new_run", new_run).withColumn("run", F.sum("new_run").over(in_text))
+    length = F.sum("words").over(Window.partitionBy("row_key", "run"))
+    return runs.withColumn("length", length).filter(F.col("length") >= min_run).drop("words", "next", "new_run", "run", "length")
 
 
-def drop_repeated_units(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_units(
+    docs: DataFrame, min_words: int = MIN_WORDS, min_run: int = MIN_RUN, id_col: str = "doc_id", text_col: str = "text",
+) -> DataFrame:
     """``docs`` with repeated lines and sentences cut from the text, and one more column ``kept_from``.
 
     It lists the start in the original text of each part that the text now consists of.
     """
     key, spans, kept = (free_name(docs, c) for c in ("row_key", "cuts", "kept_from"))
-    cuts = repeated_units(docs, min_words, id_col, text_col).groupBy(F.col("row_key").alias(key)).agg(
+    cuts = repeated_units(docs, min_words, min_run, id_col, text_col).groupBy(F.col("row_key").alias(key)).agg(
         F.sort_array(F.collect_set(F.array("start", "end"))).alias(spans)
     )
 
