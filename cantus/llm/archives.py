@@ -7,16 +7,20 @@ the total length and takes the chunked transfer coding off the payload.
 
 Spark's text writer stores each record as a row and ends it with the two line
 breaks that WARC asks for, so the files are plain archives for any other tool.
+Archives of other tools can be read too, also compressed ones.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
+import json
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cantus.operators.common import bounded_broadcast, materialize
@@ -32,6 +36,9 @@ BROADCAST_DIGESTS = 200_000
 FILE_RECORDS = 2000
 END = "\r\n\r\n"
 PAGE_URI = "urn:page:"
+# Records that hold a page; those about the crawl itself are left out.
+PAGE_TYPES = ("response", "revisit", "resource", "conversion")
+GZIP = b"\x1f\x8b"
 
 
 # ----- records --------------------------------------------------------------------------------
@@ -100,31 +107,46 @@ def page_records(page_id: int | None, url: str | None, payload: bytes, digest: s
         }, part)
 
 
+def _fields(lines: list[str]) -> dict[str, str]:
+    return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+
+
 def records_of(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (names in lower case) and block of each record in an archive."""
-    at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        version, *lines = archive[at:end].decode().split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        start = end + 4
-        at = start + int(headers["content-length"])
-        yield headers, archive[start:at]
-        at += 4
+    """Headers (names in lower case) and block of each record in an archive, which may be compressed."""
+    stream = io.BytesIO(archive)
+    if archive.startswith(GZIP):
+        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+    while version := stream.readline():
+        if not version.strip():  # between records
+            continue
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record before byte {stream.tell()}")
+        lines = []
+        while (line := stream.readline()).strip():
+            lines.append(line.decode(errors="replace"))
+        headers = _fields(lines)
+        size = int(headers["content-length"])
+        block = stream.read(size)
+        if len(block) < size:
+            raise ValueError(f"{headers.get('warc-record-id')} has {len(block)} of {size} bytes")
+        yield headers, block
 
 
 def _page(headers: dict[str, str], block: bytes) -> tuple:
-    """Page id, digest, payload length, page referred to, and payload of a complete record."""
-    head, _, body = block.partition(b"\r\n\r\n")
-    fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode().split("\r\n")[1:])}
+    """Page id, digest, payload length, page referred to, payload, type and address of a complete record."""
+    fields, body = {}, block
+    if headers.get("content-type", "").startswith("application/http"):
+        head, _, body = block.partition(b"\r\n\r\n")
+        fields = _fields(head.decode(errors="replace").split("\r\n")[1:])
+    kind, url = headers["warc-type"], headers.get("warc-target-uri", "").strip("<>") or None
     page = int(headers["warc-page-id"]) if "warc-page-id" in headers else None
-    if headers["warc-type"] == "revisit":
-        first = headers["warc-refers-to-target-uri"].removeprefix(PAGE_URI)
-        return page, headers["warc-payload-digest"].removeprefix("sha256:"), int(fields["x-payload-length"]), int(first), None
-    payload = unchunked(body) if fields.get("transfer-encoding") == "chunked" else body
-    return page, hashlib.sha256(payload).hexdigest(), len(payload), None, payload
+    if kind == "revisit":
+        first = headers.get("warc-refers-to-target-uri", "")
+        first = int(first.removeprefix(PAGE_URI)) if first.startswith(PAGE_URI) else None
+        digest, size = headers.get("warc-payload-digest"), fields.get("x-payload-length")
+        return page, digest and digest.removeprefix("sha256:"), size and int(size), first, None, kind, url
+    payload = unchunked(body) if fields.get("transfer-encoding", "").lower() == "chunked" else body
+    return page, hashlib.sha256(payload).hexdigest(), len(payload), None, payload, kind, url
 
 
 # ----- archives -------------------------------------------------------------------------------
@@ -167,10 +189,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every page in the archives at ``path``, with its payload put together and decoded.
 
     A revisit has no payload of its own; ``refers_to`` is the page that holds it.
+    Records of other tools have no ``page_id``. Their revisits keep the digest as it
+    is written there, and their length and ``refers_to`` are null. Each file is read whole by one task.
     """
     files = spark.read.format("binaryFile").load(path).select("content")
-    columns = ["page_id", "payload_digest", "payload_bytes", "refers_to", "payload", "record_type"]
-    schema = "page_id long, payload_digest string, payload_bytes long, refers_to long, payload binary, record_type string"
+    columns = ["page_id", "payload_digest", "payload_bytes", "refers_to", "payload", "record_type", "url"]
+    schema = "page_id long, payload_digest string, payload_bytes long, refers_to long, payload binary, record_type string, url string"
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
         return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
@@ -178,40 +202,40 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive in batch["content"]:
-                rows = [(*_page(h, b), h["warc-type"]) for h, b in records_of(archive) if "warc-segment-number" not in h]
+                rows = [_page(h, b) for h, b in records_of(archive) if h["warc-type"] in PAGE_TYPES and "warc-segment-number" not in h]
                 yield frame(rows)
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive in batch["content"]:
                 yield pd.DataFrame([
-                    (h.get("warc-segment-origin-id", h["warc-record-id"]), int(h["warc-segment-number"]), int(h.get("warc-segment-total-length", -1)), h.get("warc-page-id"), h["warc-type"], b)
+                    (h.get("warc-segment-origin-id", h["warc-record-id"]), int(h["warc-segment-number"]), int(h.get("warc-segment-total-length", -1)), json.dumps(h), b)
                     for h, b in records_of(archive) if "warc-segment-number" in h
-                ], columns=["origin", "number", "total", "page", "type", "block"])
+                ], columns=["origin", "number", "total", "headers", "block"])
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for origin, total, page, kind, blocks in zip(*(batch[c] for c in ("origin", "total", "page", "type", "blocks")), strict=True):
+            for origin, total, headers, blocks in zip(*(batch[c] for c in ("origin", "total", "headers", "blocks")), strict=True):
                 block = b"".join(blocks)
                 if len(block) != total:
                     raise ValueError(f"{origin} has {len(block)} of {total} bytes")
-                rows.append((*_page({"warc-type": kind} | ({"warc-page-id": page} if page is not None else {}), block), kind))
+                if headers is None:
+                    raise ValueError(f"{origin} lacks its first segment")
+                first = json.loads(headers)
+                if first["warc-type"] in PAGE_TYPES:
+                    rows.append(_page(first, block))
             yield frame(rows)
 
     # Complete records need no shuffle; the archives are read again for the few that come in segments.
-    parts = files.mapInPandas(segments, "origin string, number int, total long, page string, type string, block binary")
+    parts = files.mapInPandas(segments, "origin string, number int, total long, headers string, block binary")
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("number", "block"))), lambda s: s["block"])
     joined = parts.groupBy("origin").agg(
-        F.max("total").alias("total"), F.max("page").alias("page"), F.max(_when_first("type")).alias("type"), ordered.alias("blocks"),
+        F.max("total").alias("total"), F.max(F.when(F.col("number") == 1, F.col("headers"))).alias("headers"), ordered.alias("blocks"),
     )
     return files.mapInPandas(single, schema).unionByName(joined.mapInPandas(whole, schema))
 
 
-def _when_first(name: str) -> Column:
-    return F.when(F.col("number") == 1, F.col(name))
-
-
 def archived_pages(pages: DataFrame, path: str | None = None, **options) -> DataFrame:
     """Write ``pages`` to archives, by default in a new folder of the session's shared one, and read them back."""
     path = path or f"{run_dir(pages.sparkSession, 'archives')}/warc"

@@ -1,5 +1,6 @@
 """Archives: exact round trips, also in segments, and payloads stored once."""
 
+import gzip
 import hashlib
 
 import pytest
@@ -53,5 +54,34 @@ def test_missing_segment_is_an_error(spark, tmp_path):
         read_archives(spark, f"{tmp_path}/b").collect()
 
 
+def _foreign(kind, block, **headers):
+    lines = "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in {"WARC_Type": kind, **headers}.items())
+    return f"WARC/1.0\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_archives_of_other_tools(spark, tmp_path, packed):
+    # Made-up records in the form that common crawlers write.
+    http = {"Content_Type": "application/http; msgtype=response"}
+    page = b"HTTP/1.1 200 OK\r\nX-Name: \xe9\r\nTransfer-Encoding: Chunked\r\n\r\n" + chunked(b"<p>\r\n\r\n</p>", 4)
+    records = [
+        _foreign("warcinfo", b"software: test\r\n", Content_Type="application/warc-fields"),
+        _foreign("request", b"GET / HTTP/1.1\r\n\r\n", Content_Type="application/http; msgtype=request"),
+        _foreign("response", page, WARC_Target_URI="<http://a.example/>", **http),
+        _foreign("revisit", b"HTTP/1.1 304 Not Modified\r\n\r\n", WARC_Target_URI="http://b.example/", WARC_Payload_Digest="sha1:ABC", WARC_Refers_To_Target_URI="http://a.example/", **http),
+        _foreign("revisit", b""),
+        _foreign("resource", b"a\r\n\r\nb", WARC_Target_URI="file:c", Content_Type="text/plain"),
+        _foreign("response", page[:60], WARC_Record_ID="<x>", WARC_Segment_Number=1, WARC_Target_URI="http://d.example/", **http),
+        _foreign("continuation", page[60:], WARC_Record_ID="<y>", WARC_Segment_Origin_ID="<x>", WARC_Segment_Number=2, WARC_Segment_Total_Length=len(page)),
+    ]
+    data = b"".join(gzip.compress(r) for r in records) if packed else b"".join(records)
+    (tmp_path / "a.warc").write_bytes(data)
+    got = {(r.record_type, r.url, r.payload_digest if r.payload is None else bytes(r.payload), r.payload_bytes, r.refers_to) for r in read_archives(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("response", "http://a.example/", b"<p>\r\n\r\n</p>", 11, None), ("revisit", "http://b.example/", "sha1:ABC", None, None),
+        ("revisit", None, None, None, None), ("resource", "file:c", b"a\r\n\r\nb", 6, None), ("response", "http://d.example/", b"<p>\r\n\r\n</p>", 11, None),
+    }
+
+
 def test_empty_table(spark):
     assert archived_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
