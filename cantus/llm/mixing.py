@@ -103,6 +103,8 @@ def plan_mixture(units: DataFrame, entropy: float = 0.9, max_repeats: float = 4.
 def _dealt(units: DataFrame, plan: DataFrame, src: str, place: str, copy: str, at: str) -> DataFrame:
     """``units`` with a row for each time that a document is taken.
 
+    The plan's columns are added with ``src`` before their names.
+
     ``copy`` counts from 1. ``at``, from 0 to 1, orders the training data so that
     every stretch of it holds the sources at their weights.
     """
@@ -147,6 +149,9 @@ def mix_documents(
     """The rows of ``docs``, each as often as the mixture takes it, with their own columns."""
     source, tokens, place = _units(docs, id_col, source_col, text_col, seed)
     units = materialize(docs.select(source.alias("src"), tokens.alias("tokens"), place.alias("place")))
-    src, key, copy, at = (free_name(docs, f"mix_{c}") for c in ("source", "place", "copy", "at"))
+    key, copy, at = (free_name(docs, f"mix_{c}") for c in ("place", "copy", "at"))
+    src = "mix_source"
+    while any(c.lower().startswith(src) for c in docs.columns):
+        src = f"_{src}"
     keyed = docs.withColumns({src: source, key: place})
     return _dealt(keyed, plan_mixture(units, **targets), src, key, copy, at).select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -54,4 +54,6 @@ def test_odd_rows(docs):
     mixed = mix_documents(table, max_repeats=2)
     assert mixed.columns == table.columns
     assert {str(r.doc_id) for r in mixed.collect()} == {"None", "1", "2", "3", "4"}
+    clashing = table.withColumnRenamed("n_chars", "mix_source_repeats").withColumnRenamed("mix_place", "Mix_Source")
+    assert mix_documents(clashing, max_repeats=2).columns == clashing.columns and mix_documents(clashing, max_repeats=2).count() == mixed.count()
     assert mix_documents(docs([])).count() == 0 and mixture(docs([])).count() == 0
