@@ -477,15 +477,13 @@ def stream_window_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_stream_suggest(spark: SparkSession, folder: str, pace_seconds: float = 1.0) -> DataFrame:
-    """Replay the archive into a recorded topic at ``pace_seconds`` per record and stream it."""
-    from cantus.streaming.micro_batch import stream_suggest as run
+    """Replay the archive, whose records arrive ``pace_seconds`` apart: one micro-batch for each 240 seconds of them."""
+    from cantus.streaming.replay import replay_suggest
 
     out = run_dir(spark, "replay")
     tp.publish_messages(read_archive(spark, folder), f"{out}/topic", TOPIC, 1, pace_seconds=pace_seconds)
-    records = tp.read_topic(spark, f"{out}/topic", TOPIC, streaming=True, max_files_per_trigger=1)
-    query = run(records, _stored_index(spark, folder), Tables(spark, folder).theme_words,
-                f"{out}/top_items", f"{out}/top_terms", f"{out}/checkpoint", available_now=True)
-    query.awaitTermination()
+    replay_suggest(tp.read_topic(spark, f"{out}/topic", TOPIC, streaming=False), _stored_index(spark, folder), Tables(spark, folder).theme_words,
+                   f"{out}/intervals", f"{out}/top_items", f"{out}/top_terms", f"{out}/checkpoint")
     return sinks.read_top_items(spark, f"{out}/top_items")
 
 

@@ -1,12 +1,17 @@
 """Restart and replay guarantees of the micro-batch suggestion stream."""
 
+import pytest
+
+from cantus.operators.messages import arrival_batch
 from cantus.plans import jobs
+from cantus.plans.suggest import suggest
 from cantus.session import run_dir
 from cantus.sources import sinks
 from cantus.sources import topic as tp
 from cantus.sources.tables import Tables
 from cantus.streaming.micro_batch import stream_suggest, suggest_micro_batch
-from helpers import data_dir
+from cantus.streaming.replay import replay, store_intervals
+from helpers import close, data_dir
 
 
 def _table(df):
@@ -46,3 +51,37 @@ def test_restart_and_replay(spark):
     replayed = _table(sinks.read_top_items(spark, paths[0]))
     suggest_micro_batch(last_batch, index, themes, paths[0], paths[1])
     assert _table(sinks.read_top_items(spark, paths[0])) == replayed
+
+
+def test_replay_takes_one_interval_at_a_time(spark):
+    out = run_dir(spark, "replay-test")
+    # Made-up arrivals: two in the first 240 seconds, none in the next, then one in each; the last interval is stopped once.
+    times = ["00:00:01", "00:03:59", "00:08:00", "00:12:30"]
+    records = spark.createDataFrame([(f"2026-01-01 {t}", t) for t in times], "at string, value string")
+    store_intervals(records.selectExpr("cast(at as timestamp) as arrived_at", "value"), f"{out}/intervals")
+    seen = []
+
+    def each(rows, number):
+        seen.append((number, sorted(r.value for r in rows.collect())))
+        if number == 3 and len(seen) == 4:
+            raise ValueError("stopped")
+
+    with pytest.raises(Exception, match="stopped"):
+        replay(spark, f"{out}/intervals", each, f"{out}/checkpoint")
+    replay(spark, f"{out}/intervals", each, f"{out}/checkpoint")
+    assert seen == [(0, times[:2]), (1, []), (2, times[2:3]), (3, times[3:]), (3, times[3:])]
+
+
+def test_replayed_results_equal_the_batch_job(spark):
+    folder = f"{data_dir()}/sf0.001"
+    got = {(r.theme, r.item_id): (r.rank, r.score) for r in jobs.replay_stream_suggest(spark, folder, pace_seconds=6.0).collect()}
+    topic = f"{run_dir(spark, 'replay-test')}/topic"
+    tp.publish_messages(jobs.read_archive(spark, folder), topic, pace_seconds=6.0)
+    records = tp.read_topic(spark, topic, "msgs.geo", streaming=False)
+    items = suggest(records, jobs._index(spark, folder), Tables(spark, folder).theme_words, batch=arrival_batch()).top_items.collect()
+    assert len({r.batch for r in items}) == 3
+    latest = {}
+    for r in items:
+        latest[r.theme] = max(r.batch, latest.get(r.theme, r.batch))
+    want = {(r.theme, r.item_id): (r.rank, r.score) for r in items if r.batch == latest[r.theme]}
+    assert got.keys() == want.keys() and all(got[k][0] == want[k][0] and close(got[k][1], want[k][1]) for k in want)
