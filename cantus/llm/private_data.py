@@ -29,7 +29,8 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-WORD = r"(?<=\P{L})\p{L}{4,}+(?=\P{L})"
+# Names may be short, as "Kim" or "田中".
+WORD = r"(?<=\P{L})\p{L}{2,}+(?=\P{L})"
 # Values that are summed in one go.
 PART = 500
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"

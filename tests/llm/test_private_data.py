@@ -59,12 +59,19 @@ def test_words_far_from_the_address(docs):
     # Made-up names and addresses.
     far = "and so on " * 30
     rows = [(i, f"Zorbek wrote text {i}. {far} zk@mail.example {far} Zorbek") for i in range(5)]
-    rows += [(10, "Ask zorbek about it"), *((100 + i, f"someone wrote text {i}") for i in range(80))]
+    rows += [(10, "Ask zorbek about it"), *((100 + i, f"someone wrote text {i} and so on") for i in range(80))]
     found = {r.id: [(s.start, s.kind, s.value) for s in r.spans] for r in find_private(docs(rows)).collect()}
     text = rows[0][1]
     assert found[0] == [(0, "term", "zorbek"), (text.index("zk@"), "email", "zk@mail.example"), (len(text) - 6, "term", "zorbek")]
     assert found[10] == [(4, "term", "zorbek")] and found[100] == []
 
 
+def test_short_names(docs):
+    # Made-up names and addresses.
+    rows = [(i, f"Text {i} by Kim ( 田中 ) at kt@mail.example") for i in range(5)] + [(100 + i, f"Text {i} by someone at home") for i in range(80)]
+    found = {r.id: {s.value for s in r.spans} for r in find_private(docs(rows)).collect()}
+    assert found[0] == {"kim", "田中", "kt@mail.example"} and found[100] == set()
+
+
 def test_empty_table(docs):
     assert find_private(docs([])).count() == 0 and sanitise(docs([])).count() == 0
