@@ -10,5 +10,7 @@ def test_recall(spark):
     exact = {key(r) for r in jobs.suggest(spark, folder).collect()}
     everywhere = {key(r) for r in jobs.clustered_search(spark, folder, clusters=4, rounds=3, probes=4).collect()}
     assert everywhere == exact
+    usual = {key(r) for r in jobs.clustered_search(spark, folder).collect()}
+    assert len(usual & exact) >= 0.9 * len(exact)
     near = {key(r) for r in jobs.clustered_search(spark, folder, clusters=4, rounds=3, probes=2).collect()}
     assert len(near & exact) >= 0.5 * len(exact)
