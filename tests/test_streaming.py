@@ -72,6 +72,12 @@ def test_replay_takes_one_interval_at_a_time(spark):
     assert seen == [(0, times[:2]), (1, []), (2, times[2:3]), (3, times[3:]), (3, times[3:])]
 
 
+def test_replay_of_nothing(spark):
+    out = run_dir(spark, "replay-test")
+    store_intervals(spark.createDataFrame([], "arrived_at timestamp, value string"), f"{out}/intervals")
+    replay(spark, f"{out}/intervals", lambda rows, number: pytest.fail("no interval"), f"{out}/checkpoint")
+
+
 def test_replayed_results_equal_the_batch_job(spark):
     folder = f"{data_dir()}/sf0.001"
     got = {(r.theme, r.item_id): (r.rank, r.score) for r in jobs.replay_stream_suggest(spark, folder, pace_seconds=6.0).collect()}
