@@ -239,7 +239,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # Files are few next to documents. The numbers of task and file in their names follow the order of the
     # documents; as text they don't, once there are more digits than Spark pads.
     heads = spark.read.format("binaryFile").load(path).select("path", F.substring("content", 1, HEAD.size).alias("head"))
-    size = F.conv(F.hex(F.reverse(F.substring("head", 17, 4))), 16, 10).cast("long")
+    # Byte by byte, as reversing the four at once would take some of them for one character.
+    size = F.conv(F.concat(*(F.hex(F.substring("head", at, 1)) for at in (20, 19, 18, 17))), 16, 10).cast("long")
     task, file = (F.regexp_extract("path", pattern, 1).cast("long") for pattern in (r"part-(\d+)-[^/]*$", r"-c(\d+)\.[^/]*$"))
     before = Window.orderBy(task, file).rowsBetween(Window.unboundedPreceding, -1)
     starts = heads.select("path", F.coalesce(F.sum(size).over(before), F.lit(0)).alias("before"))

@@ -37,6 +37,12 @@ def test_bounds_take_little_space():
     assert 8 * len(EliasFano.of(ends).to_bytes()) / len(ends) < 12
 
 
+def test_marks_and_letters_after_a_space():
+    pieces = ["x", "a<|endoftext|>", "a<|endoftext|>...", "été", "ÿÀª\u00ad", "ŋə", "don't'", "it's***", "50%)", "..'s", "***", "ªº", "a\"'s", "Ġa", "\u0130s"]
+    text = " ".join(pieces)
+    assert np.frombuffer(ENCODER.encode(text), "<u2").tolist() == whole(text)
+
+
 def test_random_access():
     docs = [np.array(x, "<u4") for x in ([5, 6, 0], [0], [70000, 0], [1, 2, 3, 0])]
     file = TokenFile(pack([None, -4, 9, 9], [d.tobytes() for d in docs], 4) + b"\n")
@@ -66,5 +72,12 @@ def test_more_files_than_their_names_have_digits_for(spark, docs):
     assert sorted((r.doc_id, r.start) for r in got) == [(i, 2 * i + i // 2) for i in range(1_010)]
 
 
+def test_starts_after_files_of_any_size(docs):
+    """Sizes whose bytes would be the start of a longer character in UTF-8."""
+    sizes = [200, 3, 225, 241, 5, 65_000]
+    got = token_files(docs([(i, "a" + " a" * (n - 2)) for i, n in enumerate(sizes)]), PATH, file_ids=1).collect()
+    assert sorted((r.doc_id, r.start, len(r.ids) // 4) for r in got) == [(i, sum(sizes[:i]), n) for i, n in enumerate(sizes)]
+
+
 def test_empty_table(docs):
     assert token_files(docs([]), PATH).count() == 0
