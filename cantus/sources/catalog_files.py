@@ -145,18 +145,22 @@ def bow_rows_from_files(spark: SparkSession, test: str, train: str) -> DataFrame
 
 
 def parse_pairs(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Explode ``pairs`` into (``*keys``, orig_id, tf), adding up repeated positions.
+    """Explode ``pairs`` into (``*keys``, orig_id, tf), adding up positions that a line repeats.
 
-    Pieces that are not ``digits:digits`` give nothing. When ``lines`` is already
-    hash-partitioned on a prefix of ``keys`` the sum needs no shuffle.
+    Pieces that are not ``digits:digits`` give nothing. ``keys`` tell the lines
+    apart, so each line is summed by itself, without a shuffle or a table of sums.
     """
-    pieces = lines.select(*keys, F.explode(F.split("pairs", ",")).alias("piece"))
-    valid = pieces.filter(F.col("piece").rlike(PAIR_PATTERN)).select(
-        *keys,
-        F.expr("try_cast(substring_index(piece, ':', 1) as int)").alias("orig_id"),
-        F.expr("try_cast(substring_index(piece, ':', -1) as bigint)").alias("tf"),
-    ).filter(F.col("orig_id").isNotNull() & F.col("tf").isNotNull())
-    return valid.groupBy(*keys, "orig_id").agg(F.sum("tf").alias("tf"))
+    pieces = F.filter(F.split("pairs", ","), lambda x: x.rlike(PAIR_PATTERN))
+    read = F.transform(pieces, lambda x: F.struct(
+        F.substring_index(x, ":", 1).try_cast("int").alias("orig_id"), F.substring_index(x, ":", -1).try_cast("bigint").alias("tf"),
+    ))
+    valid = lines.select(*keys, F.filter(read, lambda x: x["orig_id"].isNotNull() & x["tf"].isNotNull()).alias("_all"))
+    known = valid.select(*keys, "_all", F.array_distinct(F.col("_all.orig_id")).alias("_ids"))
+    summed = F.transform("_ids", lambda i: F.struct(
+        i.alias("orig_id"),
+        F.aggregate(F.filter("_all", lambda x: x["orig_id"] == i), F.lit(0).cast("bigint"), lambda n, x: n + x["tf"]).alias("tf"),
+    ))
+    return known.select(*keys, F.inline(F.when(F.size("_ids") == F.size("_all"), F.col("_all")).otherwise(summed)))
 
 
 def read_bow_counts(bow_rows: DataFrame) -> DataFrame:

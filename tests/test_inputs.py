@@ -32,6 +32,15 @@ def test_counts_are_digits_only(spark):
     assert [(r.orig_id, r.tf) for r in src.read_bow_counts(rows).collect()] == [(6, 1)]
 
 
+def test_each_line_is_summed_by_itself(spark):
+    """Repeated positions add up, and lines are neither shuffled nor held in a table of sums."""
+    rows = spark.createDataFrame([(0, "test", "T", "5:3,6:1,5:4"), (1, "test", "T", "5:1"), (2, "test", "U", None)],
+                                 "line_no long, split string, track_id string, pairs string")
+    counts = src.read_bow_counts(rows)
+    assert sorted((r.line_no, r.orig_id, r.tf) for r in counts.collect()) == [(0, 5, 7), (0, 6, 1), (1, 5, 1)]
+    assert "Aggregate" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_index_from_text_files(spark, tmp_path):
     files = {
         "test": "# comment\n%love,day,the\nTA,1,1:2,2:1\nTB,2,1:1\n", "train": "TA,1,2:4\nTC,3,3:9\n", "stems": "love<SEP>love\nday<SEP>days\nthe<SEP>the\n",
