@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cantus.operators.common import bounded_broadcast
+from cantus.operators.common import ITEMS_PER_TASK, bounded_broadcast, deal_out
 from cantus.operators.vocabulary import vocabulary_lookup
 from cantus.sources.catalog_files import parse_pairs
 
@@ -20,7 +20,7 @@ def winning_lines(bow_rows: DataFrame) -> DataFrame:
     All lines of the first file precede those of the second, so the later file
     wins, and within a file the later line.
     """
-    return bow_rows.groupBy("track_id").agg(
+    return deal_out(bow_rows, "track_id", ITEMS_PER_TASK).groupBy("track_id").agg(
         F.max_by(F.struct("line_no", "split", "pairs"), "line_no").alias("w")
     ).select("track_id", "w.line_no", "w.split", "w.pairs")
 

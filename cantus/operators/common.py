@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Largest lookup table broadcast to every executor, in rows.
 BROADCAST_ROWS = 2_000_000
+# Catalog items, and rows of item terms, that one task sorts or groups at most on average.
+ITEMS_PER_TASK = 25_000
+ROWS_PER_TASK = 1_000_000
 
 
 def within_rows(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
@@ -29,6 +34,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, checked: Da
     return F.broadcast(df) if within_rows(checked if checked is not None else df, max_rows) else df
 
 
+def tasks_for(spark: SparkSession, n: int, per_task: int) -> int:
+    """The session's shuffle partitions, or more if ``n`` rows would give them over ``per_task`` each."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n / per_task))
+
+
+def deal_out(df: DataFrame, key: str, per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` with its rows dealt out by ``key``, so that no later step by ``key`` needs more memory for a larger table.
+
+    Tables that the session's shuffle partitions suffice for are left as they are.
+    """
+    parts = tasks_for(df.sparkSession, df.count(), per_task)
+    return df.repartition(parts, key) if parts > tasks_for(df.sparkSession, 0, 1) else df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, storing it in the shared checkpoint folder.
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from cantus.operators import catalog as cat
 from cantus.operators.messages import extract_text, route_themes
 from cantus.operators.personalize import blended_scores
 from cantus.operators.search import top_scores
@@ -41,6 +42,14 @@ def test_each_line_is_summed_by_itself(spark):
     assert "Aggregate" not in counts._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_tasks_grow_in_number_and_not_in_size(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, "test", f"T{i % 40}", f"{i % 7}:1") for i in range(80)], "line_no long, split string, track_id string, pairs string")
+    monkeypatch.setattr(cat, "ITEMS_PER_TASK", 5)
+    merged = cat.union_splits(rows)
+    assert merged.rdd.getNumPartitions() == 16
+    assert {(r.track_id, r.orig_id) for r in merged.collect()} == {(f"T{i % 40}", i % 7) for i in range(40, 80)}
+
+
 def test_index_from_text_files(spark, tmp_path):
     files = {
         "test": "# comment\n%love,day,the\nTA,1,1:2,2:1\nTB,2,1:1\n", "train": "TA,1,2:4\nTC,3,3:9\n", "stems": "love<SEP>love\nday<SEP>days\nthe<SEP>the\n",
