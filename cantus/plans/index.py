@@ -16,7 +16,7 @@ from cantus.functions.text import NTF_FLOOR
 from cantus.operators import catalog as cat
 from cantus.operators import vocabulary as voc
 from cantus.operators import weights as wt
-from cantus.operators.common import materialize
+from cantus.operators.common import ITEMS_PER_TASK, deal_out, materialize, tasks_for
 from cantus.sources import catalog_files as src
 
 
@@ -61,8 +61,9 @@ class CatalogBuild:
         self.index_ids = materialize(self.counts.select("item_id").distinct())
         self.n_items = self.index_ids.count()
         self.items = cat.attach_metadata(self.index_ids, self.metadata)
-        self.ntf = wt.augmented_tf(self.counts, floor)
-        self.doc_freq = wt.document_frequency(self.counts, self.vocabulary)
+        by_item = deal_out(self.counts, "item_id")
+        self.ntf = wt.augmented_tf(by_item, floor)
+        self.doc_freq = wt.document_frequency(by_item, self.vocabulary)
         self.idf = idf if idf is not None else wt.smoothed_idf(self.doc_freq, self.n_items)
         self.postings = wt.item_weights(self.ntf, self.idf)
 
@@ -110,13 +111,15 @@ def save_index(index: Index, path: str) -> None:
     file, which keeps the per-item sums of scoring local to a task.
     """
     index.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+    index.items.write.mode("overwrite").parquet(f"{path}/items")
+    spark = index.postings.sparkSession
+    n_items = spark.read.schema(ITEMS_SCHEMA).parquet(f"{path}/items").count()
     (
-        index.postings.repartition("item_id")
+        index.postings.repartition(tasks_for(spark, n_items, ITEMS_PER_TASK), "item_id")
         .sortWithinPartitions("item_id", "term_id")
         .write.mode("overwrite")
         .parquet(f"{path}/postings")
     )
-    index.items.write.mode("overwrite").parquet(f"{path}/items")
 
 
 def load_index(spark: SparkSession, path: str, partitions: int | None = None) -> Index:
@@ -128,6 +131,6 @@ def load_index(spark: SparkSession, path: str, partitions: int | None = None) ->
     vocabulary = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary")
     postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{path}/postings")
     items = spark.read.schema(ITEMS_SCHEMA).parquet(f"{path}/items")
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or tasks_for(spark, items.count(), ITEMS_PER_TASK)
     return Index(vocabulary, postings.repartition(n, "item_id"), items)
 
