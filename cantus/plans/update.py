@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cantus.operators import catalog as cat
 from cantus.operators import weights as wt
+from cantus.operators.common import deal_out
 from cantus.plans.index import VOCABULARY_SCHEMA, Index, save_index
 from cantus.sources.catalog_files import parse_pairs
 
@@ -24,7 +25,8 @@ def _store(spark: SparkSession, path: str, lines: DataFrame, counts: DataFrame,
     """Write the tables that updates start from, then the index that follows from them."""
     lines.write.parquet(f"{path}/lines")
     counts.write.parquet(f"{path}/counts")
-    known = spark.read.schema(COUNTS).parquet(f"{path}/counts").join(metadata.select("item_id"), "item_id", "left_semi")
+    stored = deal_out(spark.read.schema(COUNTS).parquet(f"{path}/counts"), "item_id")
+    known = stored.join(metadata.select("item_id"), "item_id", "left_semi")
     n_items = known.agg(F.count_distinct("item_id")).first()[0]
     idf = wt.smoothed_idf(wt.document_frequency(known, vocabulary), n_items)
     items = cat.attach_metadata(known.select("item_id").distinct(), metadata)
