@@ -48,6 +48,13 @@ def deal_out(df: DataFrame, key: str, per_task: int = ROWS_PER_TASK) -> DataFram
     return df.repartition(parts, key) if parts > tasks_for(df.sparkSession, 0, 1) else df
 
 
+def same_rows(a: DataFrame, b: DataFrame, key: str) -> bool:
+    """Whether both tables hold the same rows equally often; each is read once and dealt out by ``key``."""
+    signed = a.withColumn("_n", F.lit(1)).unionByName(b.withColumn("_n", F.lit(-1)))
+    parts = tasks_for(a.sparkSession, 2 * a.count(), ROWS_PER_TASK)
+    return signed.repartition(parts, key).groupBy(*a.columns).agg(F.sum("_n").alias("_n")).filter("_n <> 0").isEmpty()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, storing it in the shared checkpoint folder.
 

@@ -20,7 +20,7 @@ from cantus.operators import search, themes
 from cantus.operators import tokens as tok
 from cantus.operators import vocabulary as voc
 from cantus.operators import weights as wt
-from cantus.operators.common import bounded_broadcast, materialize
+from cantus.operators.common import bounded_broadcast, materialize, same_rows
 from cantus.plans import index as idx
 from cantus.plans import suggest as sug
 from cantus.plans import update as upd
@@ -168,9 +168,8 @@ def index_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     idx.save_index(source, path)
     idx.save_index(source, path)
     loaded = idx.load_index(spark, path)
-    for name in ("vocabulary", "postings", "items"):
-        a, b = getattr(source, name), getattr(loaded, name)
-        if a.exceptAll(b).limit(1).count() or b.exceptAll(a).limit(1).count():
+    for name, key in (("vocabulary", "term_id"), ("postings", "item_id"), ("items", "item_id")):
+        if not same_rows(getattr(source, name), getattr(loaded, name), key):
             raise AssertionError(f"stored {name} differs from its source")
     return loaded.postings
 

@@ -3,6 +3,7 @@
 import pytest
 
 from cantus.operators import catalog as cat
+from cantus.operators.common import same_rows
 from cantus.operators.messages import extract_text, route_themes
 from cantus.operators.personalize import blended_scores
 from cantus.operators.search import top_scores
@@ -50,6 +51,12 @@ def test_tasks_grow_in_number_and_not_in_size(spark, monkeypatch):
     assert {(r.track_id, r.orig_id) for r in merged.collect()} == {(f"T{i % 40}", i % 7) for i in range(40, 80)}
 
 
+def test_tables_with_other_rows_or_copies_differ(spark):
+    a = spark.createDataFrame([(1, 2.0), (1, 2.0), (2, None)], "k int, x double")
+    assert same_rows(a, a.orderBy("x"), "k")
+    assert not same_rows(a, a.distinct(), "k") and not same_rows(a.filter("k = 1"), a, "k")
+
+
 def test_index_from_text_files(spark, tmp_path):
     files = {
         "test": "# comment\n%love,day,the\nTA,1,1:2,2:1\nTB,2,1:1\n", "train": "TA,1,2:4\nTC,3,3:9\n", "stems": "love<SEP>love\nday<SEP>days\nthe<SEP>the\n",
