@@ -1,5 +1,6 @@
 """Approximate search: all clusters probed give the exact rows, few clusters most of them."""
 
+from cantus.operators.clusters import catalog_clusters
 from cantus.plans import jobs
 from helpers import data_dir
 
@@ -14,3 +15,13 @@ def test_recall(spark):
     assert len(usual & exact) >= 0.9 * len(exact)
     near = {key(r) for r in jobs.clustered_search(spark, folder, clusters=4, rounds=3, probes=2).collect()}
     assert len(near & exact) >= 0.5 * len(exact)
+
+
+def test_rounds_until_nothing_changes(spark):
+    """Songs that fit no centroid at first go to cluster 0 and draw it towards them. Centroids are the means of their members."""
+    rows = [(f"I{i}", t, 1.0, 2**0.5) for i, terms in enumerate([(0, 1), (0, 2), (7, 8), (7, 9), (2, 8)]) for t in terms]
+    postings = spark.createDataFrame(rows, "item_id string, term_id int, weight double, norm double")
+    assignment, centroids = catalog_clusters(postings, 2, 5)
+    assert {r.item_id: r.cluster for r in assignment.collect()} == {"I0": 0, "I1": 1, "I2": 0, "I3": 0, "I4": 1}
+    second = {r.term_id: round(r.c * 2**0.5, 9) for r in centroids.filter("cluster = 1").collect()}
+    assert second == {0: 0.5, 2: 1.0, 8: 0.5}
