@@ -51,6 +51,15 @@ def test_tasks_grow_in_number_and_not_in_size(spark, monkeypatch):
     assert {(r.track_id, r.orig_id) for r in merged.collect()} == {(f"T{i % 40}", i % 7) for i in range(40, 80)}
 
 
+def test_excluded_items_need_no_table_of_sums(spark):
+    """Lines are grouped once, to find each track's last one; nothing after that holds many terms at a time."""
+    rows = spark.createDataFrame([(0, "test", "T", "5:3"), (1, "train", "T", "6:1,6:1"), (2, "test", "U", "5:1")],
+                                 "line_no long, split string, track_id string, pairs string")
+    kept = cat.drop_excluded_items(cat.union_splits(rows), spark.createDataFrame([("U",)], "track_id string"))
+    assert [tuple(r) for r in kept.collect()] == [("T", 6, 2)]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+
+
 def test_tables_with_other_rows_or_copies_differ(spark):
     a = spark.createDataFrame([(1, 2.0), (1, 2.0), (2, None)], "k int, x double")
     assert same_rows(a, a.orderBy("x"), "k")
