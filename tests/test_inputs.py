@@ -129,6 +129,27 @@ def test_ranking_many_queries_copies_neither_side(spark, monkeypatch):
     assert sorted(map(tuple, top_scores(query, postings, 5).collect())) == whole and len(whole) > 5 * 2000
 
 
+def test_profiles_add_up_terms_without_shuffling_them(spark):
+    """Once a user's edges have met the senders' terms, no row moves; popular senders and others give the same sums."""
+    from cantus.operators.personalize import profiles_of
+
+    sources = spark.range(600).selectExpr("id % 60 user_id", "id % 7 * (id % 3) source").distinct()
+    terms = spark.range(90).selectExpr("id % 9 sender", "cast(id % 11 as int) term_id", "id % 4 + 1 tf").groupBy("sender", "term_id").agg({"tf": "sum"})
+    terms = terms.withColumnRenamed("sum(tf)", "tf")
+    found = profiles_of(sources, terms)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("Generate explode")[0]
+    rows = lambda df: sorted((r.user_id, r.term_id, round(r.weight, 9), round(r.norm, 9)) for r in df.collect())
+    whole = rows(found)
+    assert rows(profiles_of(sources, terms, popular_senders=0)) == whole
+    assert rows(profiles_of(sources, terms, hot_followers=5, salt=3, popular_senders=2)) == whole
+    sums = sources.join(terms, sources.source == terms.sender).groupBy("user_id", "term_id").agg({"tf": "sum"}).collect()
+    most = {}
+    for user, _, n in sums:
+        most[user] = max(most.get(user, 0), n)
+    assert [r[:3] for r in whole] == sorted((u, t, round(0.4 + 0.6 * n / most[u], 9)) for u, t, n in sums)
+
+
 @pytest.mark.parametrize("size", ["sf0.001"])
 def test_trending_terms_and_theme_candidates(spark, size):
     folder = f"{data_dir()}/{size}"
