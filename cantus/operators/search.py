@@ -20,7 +20,8 @@ Two physical shapes, chosen from the checked size of the query side:
 Ranking many queries needs no score of most pairs. Items are then packed into
 blocks that stay where they are, packed queries are broadcast to them, a bounded
 part at a time, and only each query's best leave a task. Neither side is copied
-in a shuffle.
+in a shuffle. Pairs are first estimated in single precision, and those that may be
+among a query's best are then scored exactly.
 
 Ranking keeps ties with ``rank()`` on scores rounded to 6 places; Spark plans
 ``rank() <= k`` as a partial per-partition limit before the shuffle
@@ -30,7 +31,7 @@ Ranking keeps ties with ``rank()`` on scores rounded to 6 places; Spark plans
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -51,14 +52,15 @@ TOP_K = 10
 GROUPS_PER_TASK = 2_000_000
 # Query-item pairs above which queries are ranked by blocks of dense vectors.
 MATRIX_MIN_PAIRS = 5_000_000
-# Most scores computed at once, and how many queries they belong to.
-MATRIX_CELLS = 1 << 21
-MATRIX_QUERIES = 256
-# Queries in a packed chunk, and fewest items that are made a block of their own to keep all cores busy.
+# Scores estimated at once, about, and how many queries they belong to.
+MATRIX_CELLS = 1 << 23
 CHUNK_QUERIES = 1024
+# Fewest items that are made a block of their own to keep all cores busy.
 BLOCK_ITEMS = 256
 # Terms that a larger share of a block's items has are multiplied as a dense matrix, others item by item.
 DENSE_SHARE = 0.05
+# The same for terms that a larger share of all pairs of an item and a query have in common.
+DENSE_PAIRS = 0.0005
 # Most query chunks scored as separate broadcast joins; beyond it, replicated (item block x chunk) cells.
 MAX_BROADCAST_CHUNKS = 64
 # Vectors that queries are blended with in one pass.
@@ -179,19 +181,28 @@ def pack_vectors(vectors: DataFrame, name: str, weight: str, n: int, size: int)
 def pack_items(p: DataFrame, n_items: int) -> DataFrame:
     """Unit item vectors in blocks: several for each core, as far as they aren't small."""
     fair = n_items // (4 * p.sparkSession.sparkContext.defaultParallelism)
-    return pack_vectors(p, "item_id", "dw", n_items, min(MATRIX_CELLS // MATRIX_QUERIES, max(BLOCK_ITEMS, fair)))
+    return pack_vectors(p, "item_id", "dw", n_items, min(max(1, MATRIX_CELLS // CHUNK_QUERIES), max(BLOCK_ITEMS, fair)))
 
 
 class Block:
-    """Sparse item vectors, to be multiplied with dense ones."""
+    """Sparse vectors, to be multiplied with others."""
 
     def __init__(self, n: int, row: bytes, term: bytes, weight: bytes):
         self.n = n
-        self.row, self.weight = np.frombuffer(row, np.int32), np.frombuffer(weight, float)
-        self.terms, starts = np.unique(np.frombuffer(term, np.int32), return_index=True)
-        self.bounds = [*starts.tolist(), len(self.row)]
+        self.row, self.term, self.weight = np.frombuffer(row, np.int32), np.frombuffer(term, np.int32), np.frombuffer(weight, float)
+        self.terms, starts = np.unique(self.term, return_index=True)
+        self.bounds = np.append(starts, len(self.row))
         self.common = np.diff(self.bounds) > DENSE_SHARE * n
 
+    def dense(self, terms: np.ndarray, kind: type) -> np.ndarray:
+        """(terms x vectors) of weights for some ascending ``terms``."""
+        out = np.zeros((len(terms), self.n), kind)
+        if len(terms):
+            place = np.minimum(np.searchsorted(terms, self.term), len(terms) - 1)
+            own = terms[place] == self.term
+            out[place[own], self.row[own]] = self.weight[own]
+        return out
+
     def product(self, terms: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         """(items x vectors) of dot products; ``vectors`` has a row for each of the ascending ``terms``."""
         _, own, theirs = np.intersect1d(self.terms, terms, assume_unique=True, return_indices=True)
@@ -207,18 +218,65 @@ class Block:
         return out
 
 
-def _best(scores: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of each column's ``k`` best scores above 0 that reach ``least``, which is raised to the k-th best.
+def _estimates(items: Block, queries: Block) -> np.ndarray:
+    """(items x queries) of dot products in single precision; terms that few pairs share cost those pairs only."""
+    terms, a, b = np.intersect1d(items.terms, queries.terms, assume_unique=True, return_indices=True)
+    pairs = np.diff(items.bounds)[a] * np.diff(queries.bounds)[b]
+    many = pairs > DENSE_PAIRS * items.n * queries.n
+    out = items.dense(terms[many], np.float32).T @ queries.dense(terms[many], np.float32)
+    item_weight, query_weight = items.weight.astype(np.float32), queries.weight.astype(np.float32)
+    for i, j in zip(a[~many].tolist(), b[~many].tolist(), strict=True):
+        rows, columns = slice(items.bounds[i], items.bounds[i + 1]), slice(queries.bounds[j], queries.bounds[j + 1])
+        out[items.row[rows, None], queries.row[columns]] += item_weight[rows, None] * query_weight[columns]
+    return out
+
+
+def _exact(items: Block, queries: Block) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives the dot products of some pairs, named by their places in ``items`` and ``queries``."""
+    order = np.argsort(items.row, kind="stable")
+    starts = np.searchsorted(items.row[order], np.arange(items.n + 1))
+    term, own = items.term[order], items.weight[order]
+    # Terms that no query has meet a last column of zeros.
+    weights = np.zeros((queries.n, len(queries.terms) + 1))
+    weights[queries.row, np.searchsorted(queries.terms, queries.term)] = queries.weight
+    place = np.where(np.isin(term, queries.terms), np.searchsorted(queries.terms, term), len(queries.terms))
+
+    def products(item: np.ndarray, query: np.ndarray) -> np.ndarray:
+        n = starts[item + 1] - starts[item]
+        pair = np.repeat(np.arange(len(item)), n)
+        entry = np.arange(len(pair)) + np.repeat(starts[item] - np.cumsum(n) + n, n)
+        return np.bincount(pair, own[entry] * weights[query[pair], place[entry]], len(item))
+
+    return products
+
+
+def _may_be_best(estimates: np.ndarray, least: np.ndarray, k: int, error: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places, by column, of the scores above 0 that may reach ``least`` and be among their column's ``k`` best, ties included.
+
+    ``error`` is how far the estimates may be off.
+    """
+    if len(estimates) > k:
+        # Each part's highest score belongs to another item, so the k-th of them isn't above the k-th of all.
+        parts = min(len(estimates), 8 * k)
+        size = len(estimates) // parts
+        highest = estimates[: parts * size].reshape(parts, size, -1).max(1)
+        least = np.maximum(least, np.partition(highest, -k, axis=0)[-k] - error)
+    lowest = np.maximum(least - error - 2 * 10**-RANK_DIGITS, np.finfo(np.float32).tiny).astype(np.float32)
+    item, column = np.divmod(np.flatnonzero(estimates >= lowest), estimates.shape[1])
+    order = np.argsort(column, kind="stable")
+    return item[order], column[order]
+
+
+def _best(scores: np.ndarray, column: np.ndarray, least: np.ndarray, k: int) -> np.ndarray:
+    """Which ``scores`` above 0 are among the ``k`` best of their ``column`` and reach ``least``, which is raised to the k-th best.
 
     Scores that may round to that of the k-th best stay.
     """
-    reached = (scores > 0) & (scores >= least)
-    many = np.flatnonzero(reached.sum(0) > k)
-    if len(many):
-        kth = np.partition(scores[:, many].T, -k, axis=1)[:, -k]
-        least[many] = np.maximum(least[many], kth - 1.5 * 10**-RANK_DIGITS)
-        reached[:, many] &= scores[:, many] >= least[many]
-    return np.nonzero(reached)
+    order = np.lexsort((-scores, column))
+    kth = np.searchsorted(column[order], np.arange(len(least))) + k - 1
+    full = np.flatnonzero(kth < np.searchsorted(column[order], np.arange(len(least)), "right"))
+    least[full] = np.maximum(least[full], scores[order[kth[full]]] - 1.5 * 10**-RANK_DIGITS)
+    return np.flatnonzero((scores > 0) & (scores >= least[column]))
 
 
 def _best_by_blocks(q: DataFrame, items: DataFrame, n_queries: int, k: int,
@@ -239,21 +297,20 @@ def _best_by_blocks(q: DataFrame, items: DataFrame, n_queries: int, k: int,
         reached: dict = {}
         for batch in batches:
             for r in batch.itertuples(index=False):
-                block = Block(len(r.ids), r.row, r.term, r.weight)
-                added = np.minimum(block.product(other_terms, others), 1.0)
+                items, queries = Block(len(r.ids), r.row, r.term, r.weight), Block(len(r.q_ids), r.q_row, r.q_term, r.q_weight)
+                added = np.minimum(items.product(other_terms, others), 1.0)
                 item_ids, query_ids = np.asarray(r.ids, object), np.asarray(r.q_ids)
-                query, term, weight = np.frombuffer(r.q_row, np.int32), np.frombuffer(r.q_term, np.int32), np.frombuffer(r.q_weight, float)
-                for first in range(0, len(query_ids), MATRIX_QUERIES):
-                    own = (query >= first) & (query < first + MATRIX_QUERIES)
-                    terms, at = np.unique(term[own], return_inverse=True)
-                    vectors = np.zeros((len(terms), min(MATRIX_QUERIES, len(query_ids) - first)))
-                    vectors[at, query[own] - first] = weight[own]
-                    cosines = np.minimum(block.product(terms, vectors), 1.0)
-                    for number, share in enumerate(shares):
-                        scores = cosines if share == 1 else share * cosines + (1 - share) * added[:, number, None]
-                        least = reached.setdefault((r.q_part, first, number), np.zeros(scores.shape[1]))
-                        item, column = _best(scores, least, k)
-                        yield pd.DataFrame({"_qid": query_ids[first + column], "blend": number, "item_id": item_ids[item], "score": scores[item, column]})
+                cosines, exact = _estimates(items, queries), _exact(items, queries)
+                # Each term that a pair shares adds one rounding at most, and so do the weights.
+                error = (np.bincount(items.row).max() + 4) * float(np.finfo(np.float32).eps)
+                for number, share in enumerate(shares):
+                    rest = (1 - share) * added[:, number]
+                    scores = cosines if share == 1 else np.float32(share) * cosines + rest[:, None].astype(np.float32)
+                    least = reached.setdefault((r.q_part, number), np.zeros(len(query_ids)))
+                    item, column = _may_be_best(scores, least, k, error)
+                    found = share * np.minimum(exact(item, column), 1.0) + rest[item]
+                    kept = _best(found, column, least, k)
+                    yield pd.DataFrame({"_qid": query_ids[column[kept]], "blend": number, "item_id": item_ids[item[kept]], "score": found[kept]})
 
     chunks = pack_vectors(q, "_qid", "qw", n_queries, CHUNK_QUERIES)
     chunks = chunks.select("part", *(F.col(c).alias(f"q_{c}") for c in chunks.columns))

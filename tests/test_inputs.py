@@ -129,6 +129,34 @@ def test_ranking_many_queries_copies_neither_side(spark, monkeypatch):
     assert sorted(map(tuple, top_scores(query, postings, 5).collect())) == whole and len(whole) > 5 * 2000
 
 
+def test_few_pairs_are_scored_exactly():
+    """Estimates must leave over few pairs, all of the best among them, and exact scores must be those of dense vectors."""
+    import numpy as np
+    from cantus.operators import search
+
+    rng = np.random.default_rng(5)
+
+    def vectors(n, share):
+        dense = rng.random((n, 300)) * (rng.random((n, 300)) < share * np.linspace(2, 0.01, 300))
+        dense /= np.maximum(np.sqrt((dense**2).sum(1, keepdims=True)), 1e-9)
+        term, row = np.nonzero(dense.T)
+        return dense, search.Block(n, row.astype(np.int32).tobytes(), term.astype(np.int32).tobytes(), dense[row, term].tobytes())
+
+    (a, items), (b, queries) = vectors(3000, 0.1), vectors(40, 0.3)
+    scores, k = a @ b.T, 10
+    estimates = search._estimates(items, queries)
+    assert np.abs(estimates - scores).max() < 1e-6
+    least = np.zeros(40)
+    item, column = search._may_be_best(estimates, least, k, 1e-6)
+    assert len(item) < 0.02 * scores.size
+    found = search._exact(items, queries)(item, column)
+    assert np.abs(found - scores[item, column]).max() < 1e-12
+    kept = search._best(found, column, least, k)
+    best = np.argwhere((scores >= np.sort(scores, axis=0)[-k]) & (scores > 0))
+    assert {tuple(x) for x in best.tolist()} <= set(zip(item[kept].tolist(), column[kept].tolist(), strict=True))
+    assert len(kept) < 1.1 * len(best)
+
+
 def test_profiles_add_up_terms_without_shuffling_them(spark):
     """Once a user's edges have met the senders' terms, no row moves; popular senders and others give the same sums."""
     from cantus.operators.personalize import profiles_of
