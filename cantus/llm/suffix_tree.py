@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cantus.llm.bitmaps import PACKED, bitmap, maybe, packed
-from cantus.operators.common import materialize
+from cantus.operators.common import store
 
 DEPTH = 2
 # Occurrences that a sequence needs to be stored.
@@ -147,7 +147,7 @@ def _stored(texts: DataFrame, depth: int, n_tokens: int) -> DataFrame:
 
 def _grow(sequences: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The next level of the tree from the one before: ``key``, ``n``, ``p`` and ``adds`` of its sequences; ``key`` and ``escape`` of its states."""
-    seen = materialize(
+    seen = store(
         sequences.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
         .join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("before")), "suffix")
     )
@@ -156,7 +156,7 @@ def _grow(sequences: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFram
     after = F.col("n") / (F.col("total") + ESCAPE) + F.col("left") * F.col("before")
     seen = seen.join(left, "context").withColumn("after", after)
     gain = F.sum(F.col("n") * F.log(F.col("after") / F.col("before"))) + F.first("rest") * F.log(F.first("left"))
-    states = materialize(
+    states = store(
         seen.groupBy("context").agg(gain.alias("gain"), F.count("*").alias("words"), F.first("left").alias("left"))
         .filter(F.col("gain") > GAIN * F.col("words")).select("context", F.log10("left").alias("escape"))
     )
@@ -164,7 +164,7 @@ def _grow(sequences: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFram
     level = seen.join(states, "context", "left").select(
         "key", "n", F.when(F.col("escape").isNull(), F.col("before")).otherwise(F.col("after")).alias("p"), F.coalesce(adds, F.lit(0.0)).alias("adds"),
     )
-    return materialize(level), states.select(F.col("context").alias("key"), "escape")
+    return store(level), states.select(F.col("context").alias("key"), "escape")
 
 
 def train(docs: DataFrame, text_col: str = "text", depth: int = DEPTH) -> tuple[DataFrame, int, int]:
@@ -175,17 +175,17 @@ def train(docs: DataFrame, text_col: str = "text", depth: int = DEPTH) -> tuple[
     of its last word, ``escape`` to that of the word after it.
     """
     texts = docs.select(docs[text_col].cast("string").cast("binary").alias("text"))
-    words = materialize(_counted(texts))
+    words = store(_counted(texts))
     n_tokens, n_words = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
     level = words.withColumn("p", (F.col("n") + 1) / F.lit(float(n_tokens + n_words + 1)))
     parts = [words.withColumns({"word": F.lit(True), "adds": F.lit(0.0), "escape": F.lit(0.0)})]
-    stored = materialize(_stored(texts, depth, n_tokens))
+    stored = store(_stored(texts, depth, n_tokens))
     for length in range(2, depth + 2):
         level, states = _grow(stored.filter(F.col("length") == length).drop("length"), level)
         parts += [level.select("key", "n", "adds"), states]
     tree = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     total = lambda name: F.coalesce(F.sum(name), F.lit(0.0)).alias(name)
-    return materialize(tree.groupBy("key").agg(
+    return store(tree.groupBy("key").agg(
         F.max("n").alias("n"), F.coalesce(F.max("word"), F.lit(False)).alias("word"), total("adds"), total("escape"),
     )), n_tokens, n_words
 
